@@ -1,0 +1,28 @@
+"""Joins against a dimension-sized side, broadcast only when its size is proven.
+
+A station list or a sensor lookup is small next to the readings, but nothing
+bounds it by construction.  ``bounded_broadcast`` counts at most ``max_rows +
+1`` rows of the small side (a cheap, bounded job) and broadcasts it only
+under that bound; otherwise the join is left to a shuffle join, where
+adaptive execution splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension we are willing to ship to every executor.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def fits_in(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads no more than max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it fits in ``max_rows`` rows, else unchanged."""
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if fits_in(df, max_rows) else df
