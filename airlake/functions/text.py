@@ -1,7 +1,8 @@
 """Parsers for text fields: integers, decimal numbers, ISO-8601 instants, archive paths.
 
-All parsers are native Spark expressions (regular expressions plus ``try_``
-casts), so a malformed field gives NULL instead of failing the task.
+All parsers are native Spark expressions: character-set checks (``translate``),
+``try_`` casts and one anchored pattern for instants, so a malformed field
+gives NULL instead of failing the task and no row pays for a backtracking regex.
 """
 
 from __future__ import annotations
@@ -9,63 +10,73 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed run of ASCII digits with surrounding white space.
-INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
-
-# A decimal number (sign, digits, fraction, exponent), or NaN / Inf / Infinity in any case.
-NUMBER_PATTERN = (
-    r"^\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\s*$"
-)
+# White space a number may carry around it (the ASCII white-space characters).
+WHITESPACE = " \t\n\x0b\x0c\r"
+# Characters of a decimal number; letters are allowed only in NaN / Inf / Infinity.
+DECIMAL_CHARS = "0123456789+-.eE"
+INTEGER_CHARS = "0123456789+-"
+# Special literals a number field may hold, compared in lower case.
+SPECIAL_NUMBERS = ("nan", "+nan", "-nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 
 # An ISO-8601 local date-time that carries its UTC offset or Z.
 INSTANT_PATTERN = (
-    r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
-    r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)\s*$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
+    r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 )
 
-# Archive file layout: locationid={id}/year={Y}/month={MM}/location-{id}-{YYYYMMDD}.csv.gz
-PATH_STATION_PATTERN = r"locationid=([0-9]+)/"
-PATH_DATE_PATTERN = r"location-[0-9]+-([0-9]{8})\.csv\.gz$"
-
 
 def _stripped(col: Column) -> Column:
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.trim(col, F.lit(WHITESPACE))
 
 
-def is_integer_text(col: Column) -> Column:
-    """True when the text is an integer that fits in 64 bits."""
-    return F.coalesce(col.rlike(INTEGER_PATTERN) & parse_integer(col).isNotNull(), F.lit(False))
+def _only(col: Column, chars: str) -> Column:
+    # True when every character of col is one of chars (a character map, no regex).
+    return F.translate(col, chars, "") == F.lit("")
 
 
 def parse_integer(col: Column) -> Column:
-    """The 64-bit integer written in the text, NULL when it is not one."""
-    return F.when(col.rlike(INTEGER_PATTERN), _stripped(col).try_cast("bigint"))
+    """The 64-bit integer written in the text (optional sign, ASCII digits, white space
+    around); NULL when it is not one or does not fit."""
+    text = _stripped(col)
+    return F.when(_only(text, INTEGER_CHARS), text.try_cast("bigint"))
 
 
-def is_number_or_empty(col: Column) -> Column:
-    """True when the text is NULL, empty, or a decimal number / NaN / Infinity."""
-    return col.isNull() | (col == F.lit("")) | col.rlike(NUMBER_PATTERN)
+def is_integer_text(col: Column) -> Column:
+    """True when the text is an integer that fits in 64 bits."""
+    return parse_integer(col).isNotNull()
 
 
 def parse_number(col: Column) -> Column:
-    """The double written in the text; NULL when NULL, empty or not a number."""
-    return F.when(col.rlike(NUMBER_PATTERN), _stripped(col).try_cast("double"))
+    """The double written in the text: a decimal number (sign, digits, fraction,
+    exponent) or NaN / Inf / Infinity in any case; NULL when NULL, empty or not a number."""
+    text = _stripped(col)
+    numeric = _only(text, DECIMAL_CHARS) | F.lower(text).isin(*SPECIAL_NUMBERS)
+    return F.when(numeric, text.try_cast("double"))
+
+
+def is_number_or_empty(col: Column) -> Column:
+    """True when the text is NULL, empty, or a number as ``parse_number`` reads it."""
+    return col.isNull() | (col == F.lit("")) | parse_number(col).isNotNull()
 
 
 def parse_instant(col: Column) -> Column:
     """The UTC instant of an ISO-8601 time with offset; NULL when empty or not a real time."""
-    return F.when(col.rlike(INSTANT_PATTERN), _stripped(col).try_cast("timestamp"))
+    text = _stripped(col)
+    return F.when(text.rlike(INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
 def path_station_id(path: Column) -> Column:
     """Station id named by an archive path (the number after 'locationid=')."""
-    return F.regexp_extract(path, PATH_STATION_PATTERN, 1).try_cast("bigint")
+    first = F.substring_index(path, "/", 1)
+    return F.when(first.startswith("locationid="), F.substring(first, 12, 20).try_cast("bigint"))
 
 
 def path_file_date(path: Column) -> Column:
-    """The YYYYMMDD date in an archive file name, as a date."""
-    digits = F.regexp_extract(path, PATH_DATE_PATTERN, 1)
-    return F.when(digits != F.lit(""), F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date"))
+    """The YYYYMMDD date in an archive file name (location-{id}-{YYYYMMDD}.csv.gz), as a date."""
+    tail = F.substring_index(path, "-", -1)
+    digits = F.substring(tail, 1, 8)
+    ok = tail.endswith(".csv.gz") & (F.length(tail) == 15) & _only(digits, "0123456789")
+    return F.when(ok, F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date"))
 
 
 def archive_path(station_id: Column, file_date: Column) -> Column:

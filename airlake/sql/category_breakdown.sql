@@ -1,0 +1 @@
+SELECT city, aqi_category, count(*) AS city_days FROM pm25 GROUP BY city, aqi_category

@@ -1,0 +1 @@
+SELECT * FROM city_days

@@ -1,0 +1 @@
+, pair AS (SELECT city, row_number() OVER (ORDER BY n DESC, city) AS slot FROM (SELECT city, count(*) AS n FROM pm25 GROUP BY city) ORDER BY n DESC, city LIMIT 2) SELECT f.measurement_date, (SELECT city FROM pair WHERE slot = 1) AS first_city, max(CASE WHEN p.slot = 1 THEN f.city_avg_value END) AS first_value, (SELECT city FROM pair WHERE slot = 2) AS second_city, max(CASE WHEN p.slot = 2 THEN f.city_avg_value END) AS second_value FROM pm25 f JOIN pair p ON f.city = p.city GROUP BY f.measurement_date

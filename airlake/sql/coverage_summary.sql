@@ -1,0 +1 @@
+SELECT min(measurement_date) AS first_date, max(measurement_date) AS last_date, count(DISTINCT city) AS city_count, count(*) AS city_days FROM pm25

@@ -1,0 +1 @@
+SELECT count(*) AS city_days, count(*) FILTER (WHERE exceeds_who_guideline) AS exceeding_days, round(100.0 * count(*) FILTER (WHERE exceeds_who_guideline) / nullif(count(*), 0) + 1e-9, 2) AS share_pct FROM pm25

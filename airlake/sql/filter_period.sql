@@ -1,0 +1 @@
+SELECT * FROM pm25 WHERE measurement_date BETWEEN DATE '2025-11-10' AND DATE '2025-11-20'

@@ -1,0 +1 @@
+SELECT city, measurement_date, parameter, city_avg_value, exceeds_who_guideline FROM fact

@@ -1,0 +1 @@
+SELECT (SELECT count(*) FROM dim) AS station_count, (SELECT count(DISTINCT city) FROM pm25) AS city_count, (SELECT round(100.0 * count(*) FILTER (WHERE exceeds_who_guideline) / nullif(count(*), 0) + 1e-9, 2) FROM pm25) AS exceedance_rate_pct

@@ -1,0 +1 @@
+SELECT city, avg(city_latitude) AS latitude, avg(city_longitude) AS longitude, round(avg(city_avg_value) + 1e-9, 2) AS mean_pm25, count(*) AS days_observed FROM pm25 GROUP BY city

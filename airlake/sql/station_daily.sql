@@ -1,0 +1 @@
+SELECT * FROM station_days

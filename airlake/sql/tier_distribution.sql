@@ -1,0 +1 @@
+SELECT reliability_tier, count(*) AS station_count FROM dim GROUP BY reliability_tier

@@ -1,0 +1 @@
+SELECT city, measurement_date, city_avg_value, aqi_category, exceeds_who_guideline FROM pm25 WHERE city IN (SELECT city FROM (SELECT city, avg(city_avg_value) AS m FROM pm25 GROUP BY city ORDER BY m DESC, city LIMIT 10))

@@ -1,0 +1 @@
+SELECT location_id, active_days, date_range_days, uptime_pct, reliability_tier FROM dim

@@ -1,0 +1 @@
+SELECT row_number() OVER (ORDER BY mean_raw DESC, city)::INT AS rank, city, round(mean_raw + 1e-9, 2) AS mean_pm25, days_observed FROM (SELECT city, avg(city_avg_value) AS mean_raw, count(*) AS days_observed FROM pm25 GROUP BY city) ORDER BY mean_raw DESC, city LIMIT 10
