@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 WHITESPACE = " \t\n\x0b\x0c\r"
 # Characters of a decimal number; letters are allowed only in NaN / Inf / Infinity.
 DECIMAL_CHARS = "0123456789+-.eE"
-INTEGER_CHARS = "0123456789+-"
-# Special literals a number field may hold, compared in lower case.
-SPECIAL_NUMBERS = ("nan", "+nan", "-nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 
 # An ISO-8601 local date-time that carries its UTC offset or Z.
 INSTANT_PATTERN = (
@@ -29,16 +26,19 @@ def _stripped(col: Column) -> Column:
     return F.trim(col, F.lit(WHITESPACE))
 
 
-def _only(col: Column, chars: str) -> Column:
+def _only(col: Column, chars: str) -> Column:  # every character of col is one of chars
     # True when every character of col is one of chars (a character map, no regex).
     return F.translate(col, chars, "") == F.lit("")
 
 
 def parse_integer(col: Column) -> Column:
     """The 64-bit integer written in the text (optional sign, ASCII digits, white space
-    around); NULL when it is not one or does not fit."""
-    text = _stripped(col)
-    return F.when(_only(text, INTEGER_CHARS), text.try_cast("bigint"))
+    around); NULL when it is not one or does not fit.
+
+    Spark's ANSI cast already accepts exactly that form and refuses fractions,
+    exponents and overflow, so it is the whole test.
+    """
+    return col.try_cast("bigint")
 
 
 def is_integer_text(col: Column) -> Column:
@@ -48,10 +48,13 @@ def is_integer_text(col: Column) -> Column:
 
 def parse_number(col: Column) -> Column:
     """The double written in the text: a decimal number (sign, digits, fraction,
-    exponent) or NaN / Inf / Infinity in any case; NULL when NULL, empty or not a number."""
-    text = _stripped(col)
-    numeric = _only(text, DECIMAL_CHARS) | F.lower(text).isin(*SPECIAL_NUMBERS)
-    return F.when(numeric, text.try_cast("double"))
+    exponent) or NaN / Inf / Infinity in any case; NULL when NULL, empty or not a number.
+
+    The cast decides validity; the character check only refuses what the cast
+    would also take but is not a decimal number (hex floats, d/f suffixes).
+    """
+    letters = F.translate(F.lower(col), DECIMAL_CHARS.lower() + WHITESPACE, "")
+    return F.when(letters.isin("", "nan", "inf", "infinity"), col.try_cast("double"))
 
 
 def is_number_or_empty(col: Column) -> Column:

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from airlake import schemas
 from airlake.functions import rules
@@ -27,7 +27,7 @@ from airlake.plans.warehouse import Warehouse
 from airlake.sources.archive import (
     archive_row_rejects,
     as_date,
-    in_file_window,
+    parse_archive_rows,
     raw_readings,
     restrict_to_known_stations,
 )
@@ -109,29 +109,33 @@ def load_archive_full(wh: Warehouse, lines: DataFrame, station_table_df: DataFra
     return raw_measurements(wh)
 
 
-def incoming_window(
-    lines: DataFrame, station_table_df: DataFrame, run_date: dt.date, lookback_days: int = rules.LOOKBACK_DAYS
-) -> DataFrame:
-    """Parsed lines a reload takes in: files dated one day beyond each end of the window,
-    rows dated inside it."""
+def known_parsed_lines(lines: DataFrame, station_table_df: DataFrame) -> DataFrame:
+    """Parsed lines of known stations' files, with file_date (the input of every reload)."""
+    return parse_archive_rows(restrict_to_known_stations(lines, station_ids(station_table_df)))
+
+
+def incoming_window(parsed: DataFrame, run_date: dt.date, lookback_days: int = rules.LOOKBACK_DAYS) -> DataFrame:
+    """Rows a reload takes in: from files dated one day beyond each end of the window,
+    dated (UTC) inside it."""
     start, end = run_date - dt.timedelta(days=lookback_days), run_date
-    files = lines.where(in_file_window(start - dt.timedelta(days=1), end + dt.timedelta(days=1)))
-    own = restrict_to_known_stations(files, station_ids(station_table_df))
-    return with_reading_date(raw_readings(own)).where(
+    files = parsed.where(
+        F.col("file_date").between(F.lit(start - dt.timedelta(days=1)), F.lit(end + dt.timedelta(days=1)))
+    )
+    return with_reading_date(files.select(*schemas.RAW_MEASUREMENT_COLUMNS)).where(
         F.col(READING_DATE).between(F.lit(start), F.lit(end))
     )
 
 
 def reload_archive_window(
     wh: Warehouse,
-    lines: DataFrame,
-    station_table_df: DataFrame,
+    parsed: DataFrame,
     run_date: dt.date | str,
     lookback_days: int = rules.LOOKBACK_DAYS,
 ) -> ReloadReport:
     """Replace the window's days of raw readings with what the archive holds now.
 
-    Step 1 replaces the window dates that receive rows (dynamic partition
+    ``parsed`` is the archive as ``known_parsed_lines`` gives it.  Step 1
+    replaces the window dates that receive rows (dynamic partition
     overwrite).  Step 2 drops the window dates that received none.  Rows
     outside the window and rows without a time are never touched.
     """
@@ -142,7 +146,7 @@ def reload_archive_window(
     table = wh.table(RAW_MEASUREMENTS)
     removed = table.where(F.col(READING_DATE).between(F.lit(start), F.lit(end))).count()
 
-    incoming = incoming_window(lines, station_table_df, run, lookback_days)
+    incoming = incoming_window(parsed, run, lookback_days)
     seen = Observation(f"reload_{run.isoformat()}")
     observed = incoming.observe(
         seen,
@@ -169,6 +173,9 @@ def delete_reading_days(wh: Warehouse, start: dt.date | str, end: dt.date | str)
     return int(removed)
 
 
+PARSED_ARCHIVE = "archive_lines_parsed"
+
+
 def backfill_daily_runs(
     wh: Warehouse,
     lines: DataFrame,
@@ -176,10 +183,23 @@ def backfill_daily_runs(
     run_dates: Sequence[dt.date],
     lookback_days: int = rules.LOOKBACK_DAYS,
 ) -> list[ReloadReport]:
-    """Apply the window reload once per run date, in ascending order."""
-    return [
-        reload_archive_window(wh, lines, station_table_df, run, lookback_days) for run in sorted(run_dates)
-    ]
+    """Apply the window reload once per run date, in ascending order.
+
+    The archive does not change during a backfill, so its lines are parsed
+    once into a table partitioned by file date; each reload then reads only
+    its ten file days through partition pruning instead of the whole archive.
+    """
+    parsed_schema = StructType(
+        [StructField("file_path", StringType()), *schemas.RAW_MEASUREMENTS.fields, StructField("file_date", DateType())]
+    )
+    wh.overwrite(
+        PARSED_ARCHIVE,
+        known_parsed_lines(lines, station_table_df),
+        parsed_schema,
+        partition_by=("file_date",),
+    )
+    parsed = wh.table(PARSED_ARCHIVE)
+    return [reload_archive_window(wh, parsed, run, lookback_days) for run in sorted(run_dates)]
 
 
 # ---- staging and marts -----------------------------------------------------
@@ -267,7 +287,7 @@ def run_daily_batch(
     rows: list[Row] = []
     station_df = load_stations(wh, pages)
     rows += check_table(wh, quality.RAW_LOCATIONS, raise_on_failure)
-    reload_archive_window(wh, lines, station_df, run_date, lookback_days)
+    reload_archive_window(wh, known_parsed_lines(lines, station_df), run_date, lookback_days)
     rows += check_table(wh, quality.RAW_MEASUREMENTS, raise_on_failure)
     build_staging(wh)
     rows += check_table(wh, quality.STAGING_MEASUREMENTS, raise_on_failure)

@@ -156,7 +156,7 @@ def load_archive_full(spark: SparkSession, root: str) -> DataFrame:
 
 def reload_archive_window(spark: SparkSession, root: str) -> DataFrame:
     land, wh, station_df = _loaded(spark, root)
-    batch.reload_archive_window(wh, land.archive_rows(), station_df, RELOAD_RUN_DATE)
+    batch.reload_archive_window(wh, batch.known_parsed_lines(land.archive_rows(), station_df), RELOAD_RUN_DATE)
     return batch.raw_measurements(wh)
 
 

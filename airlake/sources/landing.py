@@ -16,12 +16,35 @@ from pyspark.sql.types import StructType
 from airlake import schemas
 
 
+def spread(df: DataFrame, min_partitions: int) -> DataFrame:
+    """``df`` spread over at least ``min_partitions`` tasks when it arrives in fewer.
+
+    A landed table of a few large row groups scans in as many tasks as it has
+    row groups, which leaves most cores idle while text and JSON are parsed.
+    A big input already has many splits and passes through unchanged.
+    """
+    if min_partitions > 1 and df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions)
+    return df
+
+
 @dataclass(frozen=True)
 class Landing:
-    """The landed inputs under ``root`` (a local, HDFS or object-store folder)."""
+    """The landed inputs under ``root`` (a local, HDFS or object-store folder).
+
+    ``parse_parallelism`` is the least number of tasks the text-heavy inputs
+    (archive lines, responses, messages) are parsed in; by default the
+    session's parallelism.
+    """
 
     spark: SparkSession
     root: str
+    parse_parallelism: int | None = None
+
+    def _parallelism(self) -> int:
+        if self.parse_parallelism is not None:
+            return self.parse_parallelism
+        return self.spark.sparkContext.defaultParallelism
 
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}.parquet"
@@ -34,16 +57,16 @@ class Landing:
 
     def archive_rows(self) -> DataFrame:
         """Archive data lines, all fields as text (the explicit all-text schema)."""
-        return self._read("archive_rows", schemas.ARCHIVE_ROWS)
+        return spread(self._read("archive_rows", schemas.ARCHIVE_ROWS), self._parallelism())
 
     def archive_listing(self) -> DataFrame:
         return self._read("archive_listing", schemas.ARCHIVE_LISTING)
 
     def latest_responses(self) -> DataFrame:
-        return self._read("latest_responses", schemas.LATEST_RESPONSES)
+        return spread(self._read("latest_responses", schemas.LATEST_RESPONSES), self._parallelism())
 
     def sensor_messages(self) -> DataFrame:
-        return self._read("sensor_messages", schemas.TOPIC_MESSAGES)
+        return spread(self._read("sensor_messages", schemas.TOPIC_MESSAGES), self._parallelism())
 
     def sensor_messages_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The topic table as a streaming source, read from its first record on."""

@@ -1,0 +1,3 @@
+SELECT *, violations = 0 AS passed FROM (
+SELECT 'marts.dim_stations' AS table_name, 'reliability_tier' AS column_name, 'accepted_values' AS check_name, (count(*) FILTER (WHERE reliability_tier IS NOT NULL AND reliability_tier NOT IN ('High', 'Medium', 'Low')))::BIGINT AS violations FROM dim
+)

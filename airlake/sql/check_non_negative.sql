@@ -1,0 +1,3 @@
+SELECT *, violations = 0 AS passed FROM (
+SELECT 'staging.measurements' AS table_name, 'value_normalized' AS column_name, 'non_negative' AS check_name, (count(*) FILTER (WHERE value_normalized < 0))::BIGINT AS violations FROM staging
+)

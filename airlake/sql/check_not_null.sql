@@ -1,0 +1,25 @@
+SELECT *, violations = 0 AS passed FROM (
+SELECT 'raw.locations' AS table_name, 'location_id' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE location_id IS NULL))::BIGINT AS violations FROM stations
+UNION ALL
+SELECT 'raw.locations' AS table_name, 'name' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE name IS NULL))::BIGINT AS violations FROM stations
+UNION ALL
+SELECT 'raw.measurements' AS table_name, 'location_id' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE location_id IS NULL))::BIGINT AS violations FROM raw
+UNION ALL
+SELECT 'raw.measurements' AS table_name, 'parameter' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE parameter IS NULL))::BIGINT AS violations FROM raw
+UNION ALL
+SELECT 'raw.measurements' AS table_name, 'value' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE value IS NULL))::BIGINT AS violations FROM raw
+UNION ALL
+SELECT 'staging.measurements' AS table_name, 'location_id' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE location_id IS NULL))::BIGINT AS violations FROM staging
+UNION ALL
+SELECT 'staging.measurements' AS table_name, 'parameter' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE parameter IS NULL))::BIGINT AS violations FROM staging
+UNION ALL
+SELECT 'staging.measurements' AS table_name, 'value_normalized' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE value_normalized IS NULL))::BIGINT AS violations FROM staging
+UNION ALL
+SELECT 'staging.measurements' AS table_name, 'measurement_datetime' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE measurement_datetime IS NULL))::BIGINT AS violations FROM staging
+UNION ALL
+SELECT 'marts.fct_city_daily_aqi' AS table_name, 'city' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE city IS NULL))::BIGINT AS violations FROM fact
+UNION ALL
+SELECT 'marts.fct_city_daily_aqi' AS table_name, 'measurement_date' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE measurement_date IS NULL))::BIGINT AS violations FROM fact
+UNION ALL
+SELECT 'marts.dim_stations' AS table_name, 'location_id' AS column_name, 'not_null' AS check_name, (count(*) FILTER (WHERE location_id IS NULL))::BIGINT AS violations FROM dim
+)

@@ -1,0 +1,3 @@
+SELECT *, violations = 0 AS passed FROM (
+SELECT 'marts.fct_city_daily_aqi' AS table_name, 'station_count' AS column_name, 'positive' AS check_name, (count(*) FILTER (WHERE station_count <= 0))::BIGINT AS violations FROM fact
+)

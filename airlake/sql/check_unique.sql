@@ -1,0 +1,5 @@
+SELECT *, violations = 0 AS passed FROM (
+SELECT 'raw.locations' AS table_name, 'location_id' AS column_name, 'unique' AS check_name, (count(location_id) - count(DISTINCT location_id))::BIGINT AS violations FROM stations
+UNION ALL
+SELECT 'marts.dim_stations' AS table_name, 'location_id' AS column_name, 'unique' AS check_name, (count(location_id) - count(DISTINCT location_id))::BIGINT AS violations FROM dim
+)
