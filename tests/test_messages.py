@@ -96,9 +96,9 @@ def parameter_label(record: dict) -> str:
     return p if isinstance(p, str) else json.dumps(p)
 
 
-@pytest.fixture(scope="module")
-def land(spark):
-    return Landing(spark, os.path.join(data_root(), "sf0.01"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def land(spark, request):
+    return Landing(spark, os.path.join(data_root(), request.param))
 
 
 def _key(row):
