@@ -165,3 +165,32 @@ def compare_cities(fact: DataFrame, parameter: str = PM25) -> DataFrame:
 def category_breakdown(fact: DataFrame, parameter: str = PM25) -> DataFrame:
     """City-days per city and health category."""
     return filter_period(fact, parameter).groupBy("city", "aqi_category").agg(F.count(F.lit(1)).alias("city_days"))
+
+
+def hourly_city_profile(staging: DataFrame, stations: DataFrame, parameter: str = PM25) -> DataFrame:
+    """Diurnal profile: per city and UTC hour of day, the pooled mean of a parameter's readings.
+
+    Readings are first summed per station and hour (a combinable aggregate),
+    so the station join and the city rollup run on station-hours, not readings.
+    Cities are the stations' localities; readings of unknown stations or
+    stations without a locality are left out.
+    """
+    from airlake.operators.joins import bounded_broadcast
+
+    per_station = (
+        staging.where(F.col("parameter") == parameter)
+        .groupBy("location_id", "measurement_hour")
+        .agg(F.sum("value_normalized").alias("value_sum"), F.count(F.lit(1)).alias("readings"))
+    )
+    cities = bounded_broadcast(
+        stations.select("location_id", F.col("locality").alias("city")).where(F.col("city").isNotNull()).distinct()
+    )
+    return (
+        per_station.join(cities, "location_id")
+        .groupBy("city", "measurement_hour")
+        .agg(
+            round_half_up(F.sum("value_sum") / F.sum("readings"), 2).alias("mean_value"),
+            F.sum("readings").cast("bigint").alias("readings"),
+            F.count_distinct("location_id").alias("station_count"),
+        )
+    )

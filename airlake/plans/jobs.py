@@ -456,3 +456,15 @@ def staging_with_stream(spark: SparkSession, root: str) -> DataFrame:
 def city_daily_aqi_with_stream(spark: SparkSession, root: str) -> DataFrame:
     wh, table = _merged_staging(spark, root)
     return marts.city_daily_aqi(table.drop("source"), batch.stations(wh))
+
+
+# ---- further reports -------------------------------------------------------
+
+
+def hourly_city_profile(spark: SparkSession, root: str) -> DataFrame:
+    land = _landing(spark, root)
+    return reports.hourly_city_profile(_staging(land), _stations(land))
+
+
+def station_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return latest.station_freshness(_landing(spark, root).latest_responses())

@@ -1,0 +1 @@
+SELECT city, measurement_hour, round(avg(value_normalized) + 1e-9, 2) AS mean_value, count(*)::BIGINT AS readings, count(DISTINCT location_id) AS station_count FROM enriched WHERE city IS NOT NULL AND parameter = 'pm25' GROUP BY city, measurement_hour

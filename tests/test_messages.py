@@ -257,3 +257,36 @@ def test_stream_dedupe_keeps_earliest_production(spark):
     df = spark.createDataFrame(rows, cols + ", partition int, offset bigint")
     out = sorted((r.location_id or 0, r.value) for r in messages.dedupe_stream_readings(df).collect())
     assert out == [(0, 2.0), (1, 6.0)]
+
+
+def test_station_freshness_matches_plain_reading(spark, land):
+    responses = land.latest_responses()
+    per_station: dict[int, dict] = {}
+    for resp in responses.collect():
+        if resp.status != 200 or resp.body is None:
+            continue
+        try:
+            body = strict_json(resp.body)
+        except ValueError:
+            continue
+        if not isinstance(body, dict) or not isinstance(body.get("results"), list):
+            continue
+        records = [r for r in body["results"] if isinstance(r, dict)]
+        if not records:
+            continue
+        s = per_station.setdefault(resp.location_id, {"polls": set(), "last": None, "newest": None})
+        s["polls"].add(resp.poll_id)
+        s["last"] = max(filter(None, [s["last"], resp.polled_at]))
+        for r in records:
+            when = r.get("datetime")
+            t = instant(when.get("utc")) if isinstance(when, dict) else instant(when)
+            if t is not None:
+                s["newest"] = t if s["newest"] is None else max(s["newest"], t)
+    out = {r.location_id: r for r in latest.station_freshness(responses).collect()}
+    assert set(out) == set(per_station)
+    for k, s in per_station.items():
+        r = out[k]
+        assert (r.polls, r.last_polled_at, r.latest_reading_utc) == (len(s["polls"]), s["last"], s["newest"])
+        if s["newest"] is not None:
+            lag = (s["last"] - s["newest"]).total_seconds() / 3600
+            assert r.lag_hours == pytest.approx(round(lag, 1)) and r.quiet == (lag > 24)
