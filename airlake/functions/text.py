@@ -26,8 +26,8 @@ def _stripped(col: Column) -> Column:
     return F.trim(col, F.lit(WHITESPACE))
 
 
-def _only(col: Column, chars: str) -> Column:  # every character of col is one of chars
-    # True when every character of col is one of chars (a character map, no regex).
+def _only(col: Column, chars: str) -> Column:
+    """True when every character of ``col`` is one of ``chars`` (a character map, no regex)."""
     return F.translate(col, chars, "") == F.lit("")
 
 

@@ -233,12 +233,16 @@ def staging(wh: Warehouse) -> DataFrame:
 
 
 def build_city_daily_aqi(wh: Warehouse, staging_df: DataFrame | None = None) -> DataFrame:
-    """Rebuild the city-day fact, partitioned by parameter so reports prune to one."""
+    """Rebuild the city-day fact, partitioned by parameter so reports prune to one.
+
+    A range shuffle on (parameter, city, date) keeps each file to a narrow slice
+    of one parameter, and splits a parameter that holds most rows across tasks.
+    """
     staged = staging(wh) if staging_df is None else staging_df
     fact = marts.city_daily_aqi(staged, stations(wh))
     wh.overwrite(
         FCT_CITY_DAILY_AQI,
-        fact.repartition("parameter"),
+        fact.repartitionByRange("parameter", "city", "measurement_date"),
         schemas.FCT_CITY_DAILY_AQI,
         partition_by=("parameter",),
         sort_within=("city", "measurement_date"),

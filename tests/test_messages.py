@@ -8,7 +8,6 @@ import math
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from airlake import schemas
 from airlake.sources import latest
