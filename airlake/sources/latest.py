@@ -6,7 +6,7 @@ failed, truncated or non-object response yields nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.functions import json as J
@@ -68,3 +68,21 @@ def station_freshness(responses: DataFrame, quiet_after_hours: float = QUIET_AFT
         F.round(lag_hours, 1).alias("lag_hours"),
         F.coalesce(lag_hours > quiet_after_hours, F.lit(False)).alias("quiet"),
     )
+
+
+def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+    """Latest-readings responses saved one file per poll under ``location_id=<id>/`` folders.
+
+    Gives the landed responses' columns: the folder names the polled station,
+    the file's modification time is the poll time, a file is a status-200
+    body, and the poll id is a hash of the file path.
+    """
+    files = spark.read.text(path, wholetext=True)
+    station = F.regexp_extract(F.col("_metadata.file_path"), r"location_id=([0-9]+)/", 1)
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("poll_id"),
+        station.try_cast("bigint").alias("location_id"),
+        F.col("_metadata.file_modification_time").alias("polled_at"),
+        F.lit(OK_STATUS).alias("status"),
+        F.col("value").alias("body"),
+    )

@@ -7,7 +7,7 @@ shuffle; only ``station_ids`` and ``limit_stations`` deduplicate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -85,3 +85,26 @@ def limit_stations(stations: DataFrame, n: int | None = 20) -> DataFrame:
         return ids
     # Top-n is a bounded take-ordered, not a global sort.
     return ids.orderBy("location_id").limit(n)
+
+
+def read_station_page_files(spark: SparkSession, path: str) -> DataFrame:
+    """Station pages fetched as JSON files (one page object per file) in the landed-pages shape.
+
+    Each file holds ``{"meta": {"page": n, "found": m}, "results": [...]}``;
+    the page number and count come from ``meta`` and the fetch time from the
+    file's modification time.  A file without ``results`` yields a page with
+    NULL results, which adds no records.
+    """
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from airlake import schemas
+
+    meta = StructType([StructField("page", LongType()), StructField("found", LongType())])
+    page_schema = StructType([StructField("meta", meta), StructField("results", schemas.STATION_PAGES["results"].dataType)])
+    raw = spark.read.schema(page_schema).option("multiLine", True).json(path)
+    return raw.select(
+        F.col("meta.page").alias("page"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("meta.found").alias("found"),
+        "results",
+    )
