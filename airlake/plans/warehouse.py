@@ -28,10 +28,10 @@ def _ddl(schema: StructType) -> str:
 
 
 @contextlib.contextmanager
-def _dynamic_overwrite(spark: SparkSession) -> Iterator[None]:
+def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
     # insertInto honours the overwrite mode of the session, not a writer option.
     previous = spark.conf.get(OVERWRITE_MODE_KEY, "static")
-    spark.conf.set(OVERWRITE_MODE_KEY, "dynamic")
+    spark.conf.set(OVERWRITE_MODE_KEY, mode)
     try:
         yield
     finally:
@@ -97,10 +97,13 @@ class Warehouse:
         target = self.table(table)
         out = df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
         if mode == "replace_partitions":
-            with _dynamic_overwrite(self.spark):
+            with _overwrite_mode(self.spark, "dynamic"):
                 out.write.insertInto(self.name(table), overwrite=True)
-        elif mode in ("append", "replace_all"):
-            out.write.insertInto(self.name(table), overwrite=mode == "replace_all")
+        elif mode == "replace_all":
+            with _overwrite_mode(self.spark, "static"):
+                out.write.insertInto(self.name(table), overwrite=True)
+        elif mode == "append":
+            out.write.insertInto(self.name(table), overwrite=False)
         else:
             raise ValueError(f"unknown insert mode {mode!r}")
 

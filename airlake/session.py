@@ -45,7 +45,11 @@ def shared_folder(spark: SparkSession) -> str:
     machine-local folder would not be visible to executors.
     """
     sc = spark.sparkContext
-    value = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    value = (
+        sc.getConf().get(CHECKPOINT_DIR_KEY, None)
+        or spark.conf.get(CHECKPOINT_DIR_KEY, None)
+        or sc.getCheckpointDir()
+    )
     if value:
         return value.rstrip("/")
     if sc.master.startswith("local"):
