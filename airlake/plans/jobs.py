@@ -81,22 +81,27 @@ def _latest(land: Landing) -> DataFrame:
 
 
 def read_station_pages(spark: SparkSession, root: str) -> DataFrame:
+    """page, position and id of every station record on every fetched page."""
     return stations.read_station_pages(_landing(spark, root).station_pages())
 
 
 def flatten_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Station attributes of every record: flags default to false, missing positions are NULL."""
     return stations.flatten_stations(_records(_landing(spark, root)))
 
 
 def summarize_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """Each record's sensor parameter names as a JSON list, and its sensor count."""
     return stations.summarize_sensors(_records(_landing(spark, root)))
 
 
 def limit_stations(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 smallest station ids: the stations the latest-readings poller asks for."""
     return stations.limit_stations(_stations(_landing(spark, root)), 20)
 
 
 def load_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the raw station table from the fetched pages, check it, and return it."""
     land = _landing(spark, root)
     wh = Warehouse.create(spark)
     table = batch.load_stations(wh, land.station_pages())
@@ -108,33 +113,40 @@ def load_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The archive files the 2025-11-20 daily run expects: each station for eight days."""
     return archive.archive_manifest(_stations(_landing(spark, root)), MANIFEST_RUN_DATE, 7)
 
 
 def read_archive_window(spark: SparkSession, root: str) -> DataFrame:
+    """Archive lines of files dated 2025-11-13 to 2025-11-20, with the path's station and date."""
     land = _landing(spark, root)
     return archive.read_archive_window(land.archive_rows(), WINDOW_START, WINDOW_END)
 
 
 def parse_archive_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Archive lines that type cleanly, as typed values."""
     return archive.parse_archive_rows(_landing(spark, root).archive_rows())
 
 
 def archive_row_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Archive lines that cannot be typed, with the reason."""
     return archive.archive_row_rejects(_landing(spark, root).archive_rows())
 
 
 def restrict_to_known_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Archive lines of files belonging to stations in the station list."""
     return _known_lines(_landing(spark, root))
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and non-empty files a full archive load took in, per station and in total."""
     land = _landing(spark, root)
     accepted = archive.parse_archive_rows(_known_lines(land))
     return archive.load_summary(accepted)
 
 
 def archive_file_status(spark: SparkSession, root: str) -> DataFrame:
+    """Each file the 2025-11-20 run expects: missing, listed but empty, or loaded."""
     land = _landing(spark, root)
     manifest = archive.archive_manifest(_stations(land), MANIFEST_RUN_DATE, 7)
     return archive.archive_file_status(manifest, land.archive_listing(), land.archive_rows())
@@ -149,18 +161,21 @@ def _loaded(spark: SparkSession, root: str) -> tuple[Landing, Warehouse, DataFra
 
 
 def load_archive_full(spark: SparkSession, root: str) -> DataFrame:
+    """Load every known station's archive lines into the raw readings table and return it."""
     _, wh, _ = _loaded(spark, root)
     batch.check_table(wh, quality.RAW_MEASUREMENTS)
     return batch.raw_measurements(wh)
 
 
 def reload_archive_window(spark: SparkSession, root: str) -> DataFrame:
+    """The raw readings table after a full load and the 2025-11-20 window reload."""
     land, wh, station_df = _loaded(spark, root)
     batch.reload_archive_window(wh, batch.known_parsed_lines(land.archive_rows(), station_df), RELOAD_RUN_DATE)
     return batch.raw_measurements(wh)
 
 
 def backfill_daily_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The raw readings table after daily reloads for every run date of November 2025."""
     land = _landing(spark, root)
     wh = Warehouse.create(spark)
     station_df = batch.load_stations(wh, land.station_pages())
@@ -169,6 +184,7 @@ def backfill_daily_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_reading_days(spark: SparkSession, root: str) -> DataFrame:
+    """The raw readings table after deleting readings dated 2025-11-10 to 2025-11-12."""
     _, wh, _ = _loaded(spark, root)
     batch.delete_reading_days(wh, DELETE_START, DELETE_END)
     return batch.raw_measurements(wh)
@@ -178,22 +194,27 @@ def delete_reading_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Raw readings under their staging names."""
     return staging.conform_readings(_raw(_landing(spark, root)))
 
 
 def filter_valid_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Raw readings with a time and a raw value in the accepted range."""
     return staging.filter_valid_readings(_raw(_landing(spark, root)))
 
 
 def normalize_units(spark: SparkSession, root: str) -> DataFrame:
+    """Raw readings with value_normalized (ppm gases converted to µg/m³)."""
     return staging.normalize_units(_raw(_landing(spark, root)))
 
 
 def add_time_dims(spark: SparkSession, root: str) -> DataFrame:
+    """Raw readings with their UTC date, hour and day of week."""
     return staging.add_time_dims(_raw(_landing(spark, root)), "datetime")
 
 
 def deduplicate_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One valid reading per station, parameter and instant."""
     return staging.deduplicate_readings(staging.filter_valid_readings(_raw(_landing(spark, root))))
 
 
@@ -204,17 +225,20 @@ def _built_staging(spark: SparkSession, root: str) -> tuple[Landing, Warehouse]:
 
 
 def build_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and check the staging table from a full load, and return it."""
     _, wh = _built_staging(spark, root)
     batch.check_table(wh, quality.STAGING_MEASUREMENTS)
     return batch.staging(wh)
 
 
 def write_partitioned_staging(spark: SparkSession, root: str) -> DataFrame:
+    """Staging written partitioned by date and clustered by parameter, read back."""
     _, wh = _built_staging(spark, root)
     return batch.staging(wh)
 
 
 def enrich_with_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Staging readings with their station's city, name and registered position."""
     land = _landing(spark, root)
     return marts.enrich_with_stations(_staging(land), _stations(land))
 
@@ -223,6 +247,7 @@ def enrich_with_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_city_daily_aqi(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and check the city-day fact from a full load, and return it."""
     _, wh = _built_staging(spark, root)
     fact = batch.build_city_daily_aqi(wh)
     batch.check_table(wh, quality.FCT_CITY_DAILY_AQI)
@@ -230,6 +255,7 @@ def build_city_daily_aqi(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dim_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild and check the station dimension from a full load, and return it."""
     _, wh = _built_staging(spark, root)
     dim = batch.build_dim_stations(wh)
     batch.check_table(wh, quality.DIM_STATIONS)
@@ -237,11 +263,13 @@ def build_dim_stations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def station_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per station, parameter, day and reading position: mean, extremes, readings, hours."""
     land = _landing(spark, root)
     return marts.station_daily(_staging(land), _stations(land))
 
 
 def city_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per city, day and parameter: mean of station means, extremes, coverage, centroid."""
     land = _landing(spark, root)
     return marts.city_daily(marts.station_daily(_staging(land), _stations(land)))
 
@@ -251,19 +279,23 @@ def _city_days(land: Landing) -> DataFrame:
 
 
 def classify_aqi(spark: SparkSession, root: str) -> DataFrame:
+    """City-days with their health category."""
     return marts.classify_aqi(_city_days(_landing(spark, root)))
 
 
 def flag_exceedance(spark: SparkSession, root: str) -> DataFrame:
+    """City-days with their guideline flag."""
     return marts.flag_exceedance(_city_days(_landing(spark, root)))
 
 
 def station_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per station with readings: registered attributes and activity span."""
     land = _landing(spark, root)
     return marts.station_activity(_staging(land), _stations(land))
 
 
 def uptime_and_tier(spark: SparkSession, root: str) -> DataFrame:
+    """Per station with readings: uptime over its own span and reliability tier."""
     land = _landing(spark, root)
     scored = marts.uptime_and_tier(marts.station_activity(_staging(land), _stations(land)))
     return scored.select("location_id", "active_days", "date_range_days", "uptime_pct", "reliability_tier")
@@ -281,30 +313,37 @@ def _checked(spark: SparkSession, root: str, names: tuple[str, ...] | None) -> D
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """The seventeen declared checks evaluated on the five batch tables."""
     return _checked(spark, root, None)
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """The declared not-null checks on the five batch tables."""
     return _checked(spark, root, ("not_null",))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """The declared uniqueness checks of station ids."""
     return _checked(spark, root, ("unique",))
 
 
 def check_non_negative(spark: SparkSession, root: str) -> DataFrame:
+    """The non-negative check on staging's normalized values."""
     return _checked(spark, root, ("non_negative",))
 
 
 def check_positive(spark: SparkSession, root: str) -> DataFrame:
+    """The positive check on the fact's station counts."""
     return _checked(spark, root, ("positive",))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """The accepted-values check on the dimension's reliability tiers."""
     return _checked(spark, root, ("accepted_values",))
 
 
 def run_daily_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The 2025-11-30 daily run from empty tables: the check report of its five tables."""
     land = _landing(spark, root)
     wh = Warehouse.create(spark)
     return batch.run_daily_batch(wh, land.station_pages(), land.archive_rows(), BATCH_RUN_DATE)
@@ -314,48 +353,59 @@ def run_daily_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_period(spark: SparkSession, root: str) -> DataFrame:
+    """PM2.5 fact rows dated 2025-11-10 to 2025-11-20."""
     return reports.filter_period(_fact(_landing(spark, root)), "pm25", PERIOD_START, PERIOD_END)
 
 
 def kpi_scorecards(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures: stations, cities with PM2.5 data, PM2.5 exceedance rate."""
     land = _landing(spark, root)
     return reports.kpi_scorecards(_fact(land), _dim(land))
 
 
 def approx_kpi_scorecards(spark: SparkSession, root: str) -> DataFrame:
+    """Headline figures with approximate distinct counts."""
     land = _landing(spark, root)
     return reports.approx_kpi_scorecards(_fact(land), _dim(land))
 
 
 def pollution_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: mean position and mean PM2.5, for the hotspot map."""
     return reports.pollution_hotspots(_fact(_landing(spark, root)))
 
 
 def worst_cities(spark: SparkSession, root: str) -> DataFrame:
+    """The ten cities with the highest mean PM2.5."""
     return reports.worst_cities(_fact(_landing(spark, root)), 10)
 
 
 def top_city_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Daily PM2.5 of the ten worst cities."""
     return reports.top_city_trends(_fact(_landing(spark, root)), 10)
 
 
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
+    """First and last date, cities and city-days of PM2.5 data."""
     return reports.coverage_summary(_fact(_landing(spark, root)))
 
 
 def exceedance_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of PM2.5 city-days above the guideline."""
     return reports.exceedance_share(_fact(_landing(spark, root)))
 
 
 def tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Stations per reliability tier."""
     return reports.tier_distribution(_dim(_landing(spark, root)))
 
 
 def compare_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Daily PM2.5 of the two cities with the most data, side by side."""
     return reports.compare_cities(_fact(_landing(spark, root)))
 
 
 def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """PM2.5 city-days per city and health category."""
     return reports.category_breakdown(_fact(_landing(spark, root)))
 
 
@@ -363,18 +413,22 @@ def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_latest_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Each record of each successful latest-readings response, tagged with the polled station."""
     return latest.read_latest_responses(_landing(spark, root).latest_responses())
 
 
 def message_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The topic key of each latest-readings record."""
     return messages.message_keys(_latest(_landing(spark, root)))
 
 
 def encode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The JSON message body of each latest-readings record."""
     return messages.encode_messages(_latest(_landing(spark, root)))
 
 
 def publish_latest_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the latest readings to a file-backed topic and return what was written."""
     land = _landing(spark, root)
     wh = Warehouse.create(spark)
     topic = f"{wh.root}/topic"
@@ -389,19 +443,23 @@ def publish_latest_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Topic messages that decode to JSON objects."""
     return messages.decode_messages(_landing(spark, root).sensor_messages())
 
 
 def message_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Topic messages that cannot be decoded, with the reason."""
     return messages.message_rejects(_landing(spark, root).sensor_messages())
 
 
 def flatten_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Decoded topic messages as stream table columns."""
     decoded = messages.decoded_payloads(_landing(spark, root).sensor_messages())
     return messages.flatten_messages(decoded, CONSUMED_AT)
 
 
 def dedupe_stream_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Each stream reading once, from its earliest production."""
     decoded = messages.decoded_payloads(_landing(spark, root).sensor_messages())
     return messages.dedupe_stream_readings(messages.flatten_messages(decoded, CONSUMED_AT))
 
@@ -415,6 +473,7 @@ def _stream_tables(wh: Warehouse) -> ingest.StreamTables:
 
 
 def consume_sensor_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topic into the day-partitioned stream table and return the table."""
     land = _landing(spark, root)
     wh = Warehouse.create(spark)
     tables = _stream_tables(wh)
@@ -426,16 +485,19 @@ def consume_sensor_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_stream_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """Stream readings with parameter, units and station name from their sensor's batch rows."""
     land = _landing(spark, root)
     return merge.resolve_stream_sensors(_stream(land), _raw(land))
 
 
 def unresolved_stream_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stream readings whose sensor never appears in the batch readings."""
     land = _landing(spark, root)
     return merge.unresolved_stream_rows(_stream(land), _raw(land))
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Batch readings and resolved stream readings, tagged by source."""
     land = _landing(spark, root)
     raw = _raw(land)
     return merge.union_sources(raw, merge.resolve_stream_sensors(_stream(land), raw))
@@ -449,11 +511,13 @@ def _merged_staging(spark: SparkSession, root: str) -> tuple[Warehouse, DataFram
 
 
 def staging_with_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Staging built from batch and stream readings together, batch winning duplicates."""
     _, table = _merged_staging(spark, root)
     return table
 
 
 def city_daily_aqi_with_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The city-day fact built from staging that merges batch and stream readings."""
     wh, table = _merged_staging(spark, root)
     return marts.city_daily_aqi(table.drop("source"), batch.stations(wh))
 
@@ -462,9 +526,11 @@ def city_daily_aqi_with_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_city_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and UTC hour of day: pooled mean PM2.5, readings and stations."""
     land = _landing(spark, root)
     return reports.hourly_city_profile(_staging(land), _stations(land))
 
 
 def station_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per polled station: polls, newest reported reading and its lag."""
     return latest.station_freshness(_landing(spark, root).latest_responses())
