@@ -24,6 +24,13 @@ ODD_CHECKED = (
     "build_dim_stations",
     "quality_report",
     "worst_cities",
+    "summarize_sensors",
+    "archive_file_status",
+    "load_summary",
+    "reload_archive_window",
+    "delete_reading_days",
+    "kpi_scorecards",
+    "hourly_city_profile",
 )
 
 
