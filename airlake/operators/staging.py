@@ -122,3 +122,19 @@ def clean_readings(
         )
     )
     return deduplicate_readings(staged, "measurement_datetime").select(*schemas.STAGING_COLUMNS)
+
+
+def station_unit_mix(raw: DataFrame) -> DataFrame:
+    """Per station and parameter: the distinct units its raw readings were reported in.
+
+    A station that switches units (ppm to ppb, a Greek mu for the micro sign)
+    breaks conversions silently; this lists units_seen, the units joined in
+    code-point order (NULL when none was given), and the readings.  Readings are counted per unit first,
+    so the set is built over a handful of rows per station-parameter.
+    """
+    per_unit = raw.groupBy("location_id", "parameter", "units").agg(F.count(F.lit(1)).alias("n"))
+    return per_unit.groupBy("location_id", "parameter").agg(
+        F.count("units").alias("units_seen"),
+        F.when(F.count("units") > 0, F.array_join(F.array_sort(F.collect_list("units")), ", ")).alias("units"),
+        F.sum("n").cast("bigint").alias("readings"),
+    )

@@ -534,3 +534,8 @@ def hourly_city_profile(spark: SparkSession, root: str) -> DataFrame:
 def station_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per polled station: polls, newest reported reading and its lag."""
     return latest.station_freshness(_landing(spark, root).latest_responses())
+
+
+def station_unit_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and parameter: the units its raw readings came in, and the readings."""
+    return staging.station_unit_mix(_raw(_landing(spark, root)))

@@ -31,6 +31,7 @@ ODD_CHECKED = (
     "delete_reading_days",
     "kpi_scorecards",
     "hourly_city_profile",
+    "station_unit_mix",
 )
 
 
