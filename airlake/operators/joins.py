@@ -1,6 +1,11 @@
 """Joins against a dimension-sized side, broadcast only when its size is proven.
 
-A station list or a sensor lookup is small next to the readings, but nothing
+Use ``bounded_broadcast`` for sides read cheaply from a table (the station
+list).  For a side that is itself an aggregate over a large input, leave the
+decision to adaptive execution, which sees the materialized size; counting it
+first would compute it twice.
+
+A station list is small next to the readings, but nothing
 bounds it by construction.  ``bounded_broadcast`` counts at most ``max_rows +
 1`` rows of the small side (a cheap, bounded job) and broadcasts it only
 under that bound; otherwise the join is left to a shuffle join, where

@@ -3,7 +3,8 @@
 Stream rows carry ids, value, time and position but no parameter, units or
 station name.  Each sensor's latest batch reading supplies them: a per-sensor
 aggregate (one row per station-sensor, the size of the sensor inventory) that
-the stream rows join on (location_id, sensors_id).  Stream rows whose sensor
+the stream rows join on (location_id, sensors_id); adaptive execution
+decides at run time whether that aggregate is small enough to broadcast.  Stream rows whose sensor
 never appears in the batch are set aside by an anti-join on the same key.
 """
 
@@ -17,7 +18,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from airlake import schemas
 from airlake.functions import rules
-from airlake.operators.joins import bounded_broadcast
 from airlake.operators.staging import add_time_dims, conform_readings, deduplicate, filter_valid_readings, normalize_units
 
 SENSOR_KEYS = ("location_id", "sensors_id")
@@ -41,8 +41,14 @@ def latest_sensor_attributes(raw: DataFrame) -> DataFrame:
 
 
 def resolve_stream_sensors(stream: DataFrame, raw: DataFrame) -> DataFrame:
-    """Stream rows with the parameter, units and location of their sensor's latest batch reading."""
-    attributes = bounded_broadcast(latest_sensor_attributes(raw))
+    """Stream rows with the parameter, units and location of their sensor's latest batch reading.
+
+    The sensor table is an aggregate over all raw readings, so counting it up
+    front would cost a second full scan.  Its size is judged at run time
+    instead: adaptive execution broadcasts the materialized aggregate when it
+    is small and keeps the shuffle join (with skew splitting) when it is not.
+    """
+    attributes = latest_sensor_attributes(raw)
     return stream.join(attributes, list(SENSOR_KEYS), "inner").select(
         *schemas.STREAM_COLUMNS, "parameter", "units", "location"
     )
@@ -50,7 +56,7 @@ def resolve_stream_sensors(stream: DataFrame, raw: DataFrame) -> DataFrame:
 
 def unresolved_stream_rows(stream: DataFrame, raw: DataFrame) -> DataFrame:
     """Stream rows whose sensor has no dated batch reading (NULL ids included)."""
-    attributes = bounded_broadcast(latest_sensor_attributes(raw).select(*SENSOR_KEYS))
+    attributes = latest_sensor_attributes(raw).select(*SENSOR_KEYS)
     return stream.join(attributes, list(SENSOR_KEYS), "left_anti").select(*schemas.STREAM_COLUMNS)
 
 
