@@ -20,7 +20,7 @@ SKETCH = 64
 # shingles, which one difference can part everywhere, are listed under each value too.
 RUN, SMALL = 3, 8
 # Undecided documents that one task holds to compare a list's members with.
-BLOCK = 256
+BLOCK = 1024
 # Documents that one task compares with the first member of a list.
 SLICE = 4096
 
