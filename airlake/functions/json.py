@@ -11,10 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The cast alone would read "12:30" as today and "2025" as New Year.
+DATE_AND_TIME = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL for invalid JSON, duplicate keys, NaN or Infinity."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; NULL for invalid JSON, duplicate keys, NaN or Infinity.
+
+    The parser stops after the first value, so text after it is caught by
+    parsing the same text as an array element and as a field's value too.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.when(whole & alone, F.try_parse_json(text))
 
 
 def field(doc: Column, path: str) -> Column:
@@ -73,8 +82,9 @@ def as_string(value: Column) -> Column:
 
 
 def as_instant(value: Column) -> Column:
-    """A JSON string holding a date-time, as a timestamp; NULL when not a string or not a time."""
-    return as_string(value).try_cast("timestamp")
+    """A JSON string holding a full date and time, as a timestamp; NULL for anything else."""
+    text = as_string(value)
+    return F.when(text.rlike(DATE_AND_TIME), text.try_cast("timestamp"))
 
 
 def scalar_text(value: Column) -> Column:

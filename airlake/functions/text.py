@@ -71,7 +71,7 @@ def parse_instant(col: Column) -> Column:
 def path_station_id(path: Column) -> Column:
     """Station id named by an archive path (the number after 'locationid=')."""
     first = F.substring_index(path, "/", 1)
-    return F.when(first.startswith("locationid="), F.substring(first, 12, 20).try_cast("bigint"))
+    return F.when(first.startswith("locationid="), F.substring_index(first, "=", -1).try_cast("bigint"))
 
 
 def path_file_date(path: Column) -> Column:

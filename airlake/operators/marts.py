@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from airlake import schemas
 from airlake.functions import rules
 from airlake.functions.numeric import ratio, round_half_up
-from airlake.operators.joins import bounded_broadcast
 
 STATION_DAY_KEYS = (
     "location_id",
@@ -43,7 +42,7 @@ def enrich_with_stations(staging: DataFrame, stations: DataFrame) -> DataFrame:
 
     A left join, so readings of unknown stations stay with NULL attributes.
     """
-    side = bounded_broadcast(
+    side = (
         station_rows(stations).select(
             "location_id",
             F.col("locality").alias("city"),
@@ -76,7 +75,7 @@ def station_daily(staging: DataFrame, stations: DataFrame) -> DataFrame:
     station-position-days so the station join is small.
     """
     pre = _station_position_days(staging)
-    side = bounded_broadcast(
+    side = (
         station_rows(stations).select(
             "location_id", F.col("locality").alias("city"), F.col("name").alias("station_name")
         )
@@ -180,7 +179,7 @@ def _station_activity_core(staging: DataFrame) -> DataFrame:
 def station_activity(staging: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station with readings: registered attributes, activity span, days, parameters, readings."""
     core = _station_activity_core(staging)
-    side = bounded_broadcast(
+    side = (
         station_rows(stations).select(
             "location_id",
             F.col("name").alias("station_name"),

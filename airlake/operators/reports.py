@@ -48,17 +48,17 @@ def kpi_scorecards(fact: DataFrame, dim: DataFrame, parameter: str = PM25) -> Da
 def approx_kpi_scorecards(
     fact: DataFrame, dim: DataFrame, parameter: str = PM25, rsd: float = 0.01
 ) -> DataFrame:
-    """kpi_scorecards with HyperLogLog++ distinct counts (relative error ~rsd); the rate stays exact.
+    """kpi_scorecards with a HyperLogLog++ count of cities (relative error ~rsd); the rest stays exact.
 
-    Counting stations this way needs no global distinct shuffle, which matters
-    when the dimension or the fact history is very large.
+    Counting cities this way needs no distinct shuffle, which matters when the
+    fact history is very large.
     """
     rows = filter_period(fact, parameter)
     cities = rows.agg(
         F.approx_count_distinct("city", rsd).cast("bigint").alias("city_count"),
         percent(F.count_if(F.col("exceeds_who_guideline")), F.count(F.lit(1)), 2).alias("exceedance_rate_pct"),
     )
-    stations = dim.agg(F.approx_count_distinct("location_id", rsd).cast("bigint").alias("station_count"))
+    stations = dim.agg(F.count(F.lit(1)).alias("station_count"))
     return _one_row(stations, cities)
 
 
@@ -88,10 +88,12 @@ def pollution_hotspots(fact: DataFrame, parameter: str = PM25) -> DataFrame:
 
 def worst_cities(fact: DataFrame, k: int = 10, parameter: str = PM25) -> DataFrame:
     """The k cities with the highest period mean (ties by city), ranked from 1."""
+    # The daily values have two decimals; summed as such, equal means are equal in any order.
+    mean = F.sum(F.col("city_avg_value").cast("decimal(20,2)")).cast("double") / F.count("city_avg_value")
     per_city = (
         filter_period(fact, parameter)
         .groupBy("city")
-        .agg(F.avg("city_avg_value").alias("mean_raw"), F.count(F.lit(1)).alias("days_observed"))
+        .agg(mean.alias("mean_raw"), F.count(F.lit(1)).alias("days_observed"))
     )
     top = per_city.orderBy(F.desc("mean_raw"), F.asc("city")).limit(k)
     ranked = top.withColumn(
@@ -175,16 +177,12 @@ def hourly_city_profile(staging: DataFrame, stations: DataFrame, parameter: str
     Cities are the stations' localities; readings of unknown stations or
     stations without a locality are left out.
     """
-    from airlake.operators.joins import bounded_broadcast
-
     per_station = (
         staging.where(F.col("parameter") == parameter)
         .groupBy("location_id", "measurement_hour")
         .agg(F.sum("value_normalized").alias("value_sum"), F.count(F.lit(1)).alias("readings"))
     )
-    cities = bounded_broadcast(
-        stations.select("location_id", F.col("locality").alias("city")).where(F.col("city").isNotNull()).distinct()
-    )
+    cities = stations.select("location_id", F.col("locality").alias("city")).where(F.col("city").isNotNull()).distinct()
     return (
         per_station.join(cities, "location_id")
         .groupBy("city", "measurement_hour")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from airlake import schemas
 from airlake.functions import rules
@@ -27,6 +27,7 @@ from airlake.plans.warehouse import Warehouse
 from airlake.sources.archive import (
     archive_row_rejects,
     as_date,
+    in_file_window,
     parse_archive_rows,
     raw_readings,
     restrict_to_known_stations,
@@ -63,6 +64,24 @@ class ReloadReport:
     emptied_days: tuple[dt.date, ...]
 
 
+#: What every check and every change of the raw readings reported, in the warehouse's own tables.
+CHECK_LOG, CHANGE_LOG = "check_log", "change_log"
+CHANGE_SCHEMA = StructType(
+    [
+        StructField("change", StringType()),
+        StructField("window_start", DateType()),
+        StructField("window_end", DateType()),
+        StructField("rows_removed", LongType()),
+        StructField("rows_loaded", LongType()),
+    ]
+)
+
+
+def _log_change(wh: Warehouse, change: str, start: dt.date, end: dt.date, removed: int, loaded: int) -> None:
+    wh.create_table(CHANGE_LOG, CHANGE_SCHEMA)
+    wh.insert(CHANGE_LOG, wh.spark.createDataFrame([(change, start, end, removed, loaded)], CHANGE_SCHEMA))
+
+
 def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
@@ -87,7 +106,8 @@ def ensure_raw_table(wh: Warehouse) -> None:
 
 
 def with_reading_date(raw: DataFrame) -> DataFrame:
-    return raw.withColumn(READING_DATE, F.to_date("datetime"))
+    """Readings with their partition date, dealt out by it: few files a day, and large days split."""
+    return raw.withColumn(READING_DATE, F.to_date("datetime")).hint("rebalance", READING_DATE)
 
 
 def raw_measurements(wh: Warehouse) -> DataFrame:
@@ -114,6 +134,12 @@ def known_parsed_lines(lines: DataFrame, station_table_df: DataFrame) -> DataFra
     return parse_archive_rows(restrict_to_known_stations(lines, station_ids(station_table_df)))
 
 
+def reload_lines(lines: DataFrame, run_date: dt.date | str, lookback_days: int = rules.LOOKBACK_DAYS) -> DataFrame:
+    """The archive lines a reload looks at, picked by file date before anything is parsed."""
+    run = as_date(run_date)
+    return lines.where(in_file_window(run - dt.timedelta(days=lookback_days + 1), run + dt.timedelta(days=1)))
+
+
 def incoming_window(parsed: DataFrame, run_date: dt.date, lookback_days: int = rules.LOOKBACK_DAYS) -> DataFrame:
     """Rows a reload takes in: from files dated one day beyond each end of the window,
     dated (UTC) inside it."""
@@ -157,7 +183,9 @@ def reload_archive_window(
     metrics = seen.get
     emptied = tuple(d for i, d in enumerate(days) if not metrics.get(f"d{i}"))
     wh.drop_partitions(RAW_MEASUREMENTS, READING_DATE, emptied)
-    return ReloadReport(run, start, end, int(removed), int(metrics.get("rows", 0)), emptied)
+    loaded = int(metrics.get("rows", 0))
+    _log_change(wh, "reload", start, end, int(removed), loaded)
+    return ReloadReport(run, start, end, int(removed), loaded, emptied)
 
 
 def delete_reading_days(wh: Warehouse, start: dt.date | str, end: dt.date | str) -> int:
@@ -170,6 +198,7 @@ def delete_reading_days(wh: Warehouse, start: dt.date | str, end: dt.date | str)
     lo, hi = as_date(start), as_date(end)
     removed = wh.table(RAW_MEASUREMENTS).where(F.col(READING_DATE).between(F.lit(lo), F.lit(hi))).count()
     wh.drop_partitions(RAW_MEASUREMENTS, READING_DATE, days_between(lo, hi))
+    _log_change(wh, "delete", lo, hi, int(removed), 0)
     return int(removed)
 
 
@@ -208,11 +237,10 @@ def backfill_daily_runs(
 def write_clustered(wh: Warehouse, table: str, df: DataFrame, schema: StructType) -> DataFrame:
     """Overwrite a readings table partitioned by measurement_date, rows of one parameter together.
 
-    A range shuffle on (date, parameter, station, instant) gives each task a
-    contiguous slice, so every file holds few dates and its parameters in
-    order; the trailing keys let one large (date, parameter) split across tasks.
+    Rebalancing on the date gives each task few dates and splits large ones;
+    within a file the rows are sorted by date and parameter.
     """
-    laid_out = df.repartitionByRange("measurement_date", "parameter", "location_id", "measurement_datetime")
+    laid_out = df.hint("rebalance", "measurement_date")
     return wh.overwrite(
         table,
         laid_out,
@@ -235,14 +263,14 @@ def staging(wh: Warehouse) -> DataFrame:
 def build_city_daily_aqi(wh: Warehouse, staging_df: DataFrame | None = None) -> DataFrame:
     """Rebuild the city-day fact, partitioned by parameter so reports prune to one.
 
-    A range shuffle on (parameter, city, date) keeps each file to a narrow slice
-    of one parameter, and splits a parameter that holds most rows across tasks.
+    Rebalancing on the parameter keeps each file to one, and splits a parameter
+    that holds most rows across tasks.
     """
     staged = staging(wh) if staging_df is None else staging_df
     fact = marts.city_daily_aqi(staged, stations(wh))
     wh.overwrite(
         FCT_CITY_DAILY_AQI,
-        fact.repartitionByRange("parameter", "city", "measurement_date"),
+        fact.hint("rebalance", "parameter"),
         schemas.FCT_CITY_DAILY_AQI,
         partition_by=("parameter",),
         sort_within=("city", "measurement_date"),
@@ -269,10 +297,13 @@ def dim_table(wh: Warehouse) -> DataFrame:
 
 
 def check_table(wh: Warehouse, checked_name: str, raise_on_failure: bool = False) -> list[Row]:
-    """Evaluate the declared checks of one batch table; returns its check rows."""
+    """Evaluate the declared checks of one batch table; returns its check rows and adds them to the check log."""
     table = wh.table(CHECKED_TABLES[checked_name])
     report = quality.evaluate_checks({checked_name: table}, quality.checks_for(checked_name), raise_on_failure)
-    return report.collect()
+    rows = report.collect()
+    wh.create_table(CHECK_LOG, schemas.CHECK_RESULTS)
+    wh.insert(CHECK_LOG, wh.spark.createDataFrame(rows, schemas.CHECK_RESULTS))
+    return rows
 
 
 def run_daily_batch(
@@ -291,7 +322,8 @@ def run_daily_batch(
     rows: list[Row] = []
     station_df = load_stations(wh, pages)
     rows += check_table(wh, quality.RAW_LOCATIONS, raise_on_failure)
-    reload_archive_window(wh, known_parsed_lines(lines, station_df), run_date, lookback_days)
+    window = reload_lines(lines, run_date, lookback_days)
+    reload_archive_window(wh, known_parsed_lines(window, station_df), run_date, lookback_days)
     rows += check_table(wh, quality.RAW_MEASUREMENTS, raise_on_failure)
     build_staging(wh)
     rows += check_table(wh, quality.STAGING_MEASUREMENTS, raise_on_failure)
@@ -304,5 +336,5 @@ def run_daily_batch(
 
 def quality_report(wh: Warehouse, checks: Sequence[quality.Check] = quality.DECLARED_CHECKS) -> DataFrame:
     """The declared checks evaluated on the warehouse's five batch tables."""
-    tables = {name: wh.table(table) for name, table in CHECKED_TABLES.items()}
+    tables = {c.table: wh.table(CHECKED_TABLES[c.table]) for c in checks}
     return quality.evaluate_checks(tables, checks)

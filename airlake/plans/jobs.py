@@ -170,7 +170,8 @@ def load_archive_full(spark: SparkSession, root: str) -> DataFrame:
 def reload_archive_window(spark: SparkSession, root: str) -> DataFrame:
     """The raw readings table after a full load and the 2025-11-20 window reload."""
     land, wh, station_df = _loaded(spark, root)
-    batch.reload_archive_window(wh, batch.known_parsed_lines(land.archive_rows(), station_df), RELOAD_RUN_DATE)
+    lines = batch.reload_lines(land.archive_rows(), RELOAD_RUN_DATE)
+    batch.reload_archive_window(wh, batch.known_parsed_lines(lines, station_df), RELOAD_RUN_DATE)
     return batch.raw_measurements(wh)
 
 
@@ -306,9 +307,12 @@ def uptime_and_tier(spark: SparkSession, root: str) -> DataFrame:
 
 def _checked(spark: SparkSession, root: str, names: tuple[str, ...] | None) -> DataFrame:
     _, wh = _built_staging(spark, root)
-    batch.build_city_daily_aqi(wh)
-    batch.build_dim_stations(wh)
     chosen = [c for c in quality.DECLARED_CHECKS if names is None or c.name in names]
+    tables = {c.table for c in chosen}
+    if quality.FCT_CITY_DAILY_AQI in tables:
+        batch.build_city_daily_aqi(wh)
+    if quality.DIM_STATIONS in tables:
+        batch.build_dim_stations(wh)
     return batch.quality_report(wh, chosen)
 
 
@@ -505,13 +509,19 @@ def union_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def _merged_staging(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
     land, wh, _ = _loaded(spark, root)
-    merged = merge.staging_with_stream(batch.raw_measurements(wh), _stream(land))
+    raw, stream = batch.raw_measurements(wh), _stream(land)
+    unresolved = merge.unresolved_stream_rows(stream, raw)
+    wh.overwrite("unresolved_stream_rows", unresolved, unresolved.schema)
+    merged = merge.staging_with_stream(raw, stream)
     table = batch.write_clustered(wh, "staging_measurements_merged", merged, merge.MERGED_STAGING)
     return wh, table.select(*schemas.STAGING_COLUMNS, "source")
 
 
 def staging_with_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Staging built from batch and stream readings together, batch winning duplicates."""
+    """Staging built from batch and stream readings together, batch winning duplicates.
+
+    Stream rows whose sensor the batch readings lack are set aside in their own table.
+    """
     _, table = _merged_staging(spark, root)
     return table
 

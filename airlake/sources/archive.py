@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from airlake import schemas
 from airlake.functions import rules
 from airlake.functions import text as T
-from airlake.operators.joins import bounded_broadcast
 
 TEXT_COLUMNS = ("file_path",) + schemas.ARCHIVE_TEXT_FIELDS
 
@@ -134,7 +133,7 @@ def archive_row_rejects(lines: DataFrame) -> DataFrame:
 
 def restrict_to_known_stations(lines: DataFrame, station_ids: DataFrame) -> DataFrame:
     """Lines of files whose path names a known station (a semi-join on the path's id)."""
-    ids = bounded_broadcast(station_ids.select(F.col("location_id").alias("known_id")))
+    ids = station_ids.select(F.col("location_id").alias("known_id"))
     return lines.join(
         ids, T.path_station_id(lines["file_path"]) == ids["known_id"], "left_semi"
     )
@@ -143,17 +142,20 @@ def restrict_to_known_stations(lines: DataFrame, station_ids: DataFrame) -> Data
 def load_summary(accepted: DataFrame) -> DataFrame:
     """Rows and non-empty files loaded per station (from file_path) plus a total row.
 
-    Accepted rows are first folded to one row per file, so the rollup that
-    adds the total runs over files, not rows.
+    Accepted rows are first folded to one row per file, then per station, so
+    the total adds up stations, not rows. An empty load has a total of 0.
     """
     per_file = accepted.groupBy("file_path").agg(F.count(F.lit(1)).alias("rows"))
     per_file = per_file.withColumn("location_id", T.path_station_id(F.col("file_path")))
-    rolled = per_file.rollup("location_id").agg(
-        F.sum("rows").cast("bigint").alias("rows_loaded"),
-        F.count(F.lit(1)).cast("bigint").alias("files_loaded"),
-        F.grouping("location_id").alias("_total"),
+    rows = F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("rows_loaded")
+    files = F.count(F.lit(1)).cast("bigint").alias("files_loaded")
+    stations = per_file.groupBy("location_id").agg(rows, files)
+    total = stations.agg(
+        F.lit(None).cast("bigint").alias("location_id"),
+        F.coalesce(F.sum("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.coalesce(F.sum("files_loaded"), F.lit(0)).cast("bigint").alias("files_loaded"),
     )
-    return rolled.where(F.col("location_id").isNotNull() | (F.col("_total") == 1)).drop("_total")
+    return stations.where(F.col("location_id").isNotNull()).unionByName(total)
 
 
 def archive_file_status(manifest: DataFrame, listing: DataFrame, lines: DataFrame) -> DataFrame:

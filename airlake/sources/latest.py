@@ -43,30 +43,27 @@ QUIET_AFTER_HOURS = 24.0
 
 
 def station_freshness(responses: DataFrame, quiet_after_hours: float = QUIET_AFTER_HOURS) -> DataFrame:
-    """Per polled station: successful polls, last poll, newest reading it reported, and the lag.
+    """Per polled station: polls, last poll, newest reading it reported, and the lag.
 
-    A reading's time is its datetime.utc (or a bare datetime string).  A
-    station whose newest reading is more than ``quiet_after_hours`` older than
-    its last poll is quiet: the poller keeps republishing an old reading.
+    Failed and empty polls count as polls. A reading's time is its datetime.utc
+    (or a bare datetime string). A station is quiet when its newest reading is
+    more than ``quiet_after_hours`` older than its last poll, or when it has
+    reported none: the poller asks in vain or republishes an old reading.
     """
-    from airlake.functions import json as J
-
-    records = latest_records(responses)
     when = J.field(F.col("record"), "$.datetime")
     reading_time = F.when(J.is_object(when), J.as_instant(J.field(when, "$.utc"))).otherwise(J.as_instant(when))
-    per_station = records.groupBy("location_id").agg(
-        F.count_distinct("poll_id").alias("polls"),
-        F.max("polled_at").alias("last_polled_at"),
-        F.max(reading_time).alias("latest_reading_utc"),
+    polled = responses.groupBy("location_id").agg(
+        F.count_distinct("poll_id").alias("polls"), F.max("polled_at").alias("last_polled_at")
     )
+    newest = latest_records(responses).groupBy("location_id").agg(F.max(reading_time).alias("latest_reading_utc"))
     lag_hours = (F.col("last_polled_at").cast("double") - F.col("latest_reading_utc").cast("double")) / 3600.0
-    return per_station.select(
+    return polled.join(newest, "location_id", "left").select(
         "location_id",
         "polls",
         "last_polled_at",
         "latest_reading_utc",
         F.round(lag_hours, 1).alias("lag_hours"),
-        F.coalesce(lag_hours > quiet_after_hours, F.lit(False)).alias("quiet"),
+        F.coalesce(lag_hours > quiet_after_hours, F.lit(True)).alias("quiet"),
     )
 
 

@@ -115,19 +115,21 @@ def start_ingest(
     return IngestRun(readings, rejects)
 
 
-def run_batches(run: IngestRun, batches: int, timeout_s: float = 300.0) -> None:
+def run_batches(run: IngestRun, batches: int) -> None:
     """Let a triggered session commit at least ``batches`` batches, then stop it.
 
     Stopping may interrupt a batch in flight; its files are not committed and
     the next session on the checkpoint redoes it.
     """
-    deadline = time.monotonic() + timeout_s
-    while time.monotonic() < deadline:
+    while run.readings.isActive:
         done = [p for p in run.readings.recentProgress if p.get("numInputRows", 0) > 0]
-        if len(done) >= batches or run.readings.exception() is not None:
+        if len(done) >= batches:
             break
         time.sleep(0.2)
+    failure = run.readings.exception()
     run.stop()
+    if failure is not None:
+        raise failure
 
 
 def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:

@@ -133,13 +133,15 @@ def message_rejects(messages: DataFrame) -> DataFrame:
 
 def flat_reading(payload: Column, consumed_at: Column) -> list[Column]:
     """Stream table columns read from a decoded message object."""
-    own_id = J.as_long(J.field(payload, "$.location_id"))
+    own = J.field(payload, "$.location_id")
+    # Only a location_id that is absent, null or 0 gives way; one of another type reads as NULL.
+    no_own = own.isNull() | J.is_null_value(own) | F.coalesce(J.as_double(own) == 0, F.lit(False))
     when_dt = J.field(payload, "$.datetime")
     coords = J.field(payload, "$.coordinates")
     dt_object = J.is_object(when_dt)
     coords_object = J.is_object(coords)
     return [
-        F.coalesce(F.nullif(own_id, F.lit(0)), J.as_long(J.field(payload, "$.locationsId"))).alias("location_id"),
+        F.when(no_own, J.as_long(J.field(payload, "$.locationsId"))).otherwise(J.as_long(own)).alias("location_id"),
         J.as_long(J.field(payload, "$.sensorsId")).alias("sensors_id"),
         J.as_double(J.field(payload, "$.value")).alias("value"),
         F.when(dt_object, J.as_instant(J.field(when_dt, "$.utc")))

@@ -68,8 +68,8 @@ def number(v):
 
 
 def flat(doc: dict) -> tuple:
-    own = integer(doc.get("location_id"))
-    location_id = own if own not in (None, 0) else integer(doc.get("locationsId"))
+    own = doc.get("location_id")
+    location_id = integer(doc.get("locationsId")) if own is None or number(own) == 0 else integer(own)
     when = doc.get("datetime")
     if isinstance(when, dict):
         utc, local = instant(when.get("utc")), when.get("local") if isinstance(when.get("local"), str) else None
@@ -197,6 +197,8 @@ def test_flatten_shapes(spark):
         "bare_datetime": {"location_id": 3, "datetime": "2024-01-07T02:00:00Z"},
         "coords_list": {"location_id": 3, "coordinates": [1.0, 2.0]},
         "coords_null": {"location_id": 3, "coordinates": None},
+        "other_type": {"location_id": "7", "locationsId": 5},
+        "no_full_time": {"location_id": 3, "datetime": "12:30", "produced_at": "2025"},
         "wrong_types": {"location_id": "3", "sensorsId": "x", "value": "1.5", "produced_at": 5},
     }
     rows = [(b"k", json.dumps(d).encode(), "t", 0, i, dt.datetime(2025, 1, 1), 0) for i, d in enumerate(docs.values())]
@@ -204,6 +206,8 @@ def test_flatten_shapes(spark):
     got = {r.offset: r for r in messages.flatten_messages(messages.decoded_payloads(df), CONSUMED).collect()}
     names = list(docs)
     by = {names[k]: v for k, v in got.items()}
+    assert by["other_type"].location_id is None
+    assert (by["no_full_time"].datetime_utc, by["no_full_time"].produced_at) == (None, None)
     assert by["fallback_zero"].location_id == 5 and by["fallback_absent"].location_id == 5
     assert by["bare_datetime"].datetime_utc == dt.datetime(2024, 1, 7, 2) and by["bare_datetime"].datetime_local is None
     assert (by["coords_list"].latitude, by["coords_null"].longitude) == (None, None)
@@ -262,6 +266,9 @@ def test_station_freshness_matches_plain_reading(spark, land):
     responses = land.latest_responses()
     per_station: dict[int, dict] = {}
     for resp in responses.collect():
+        s = per_station.setdefault(resp.location_id, {"polls": set(), "last": resp.polled_at, "newest": None})
+        s["polls"].add(resp.poll_id)
+        s["last"] = max(s["last"], resp.polled_at)
         if resp.status != 200 or resp.body is None:
             continue
         try:
@@ -271,11 +278,6 @@ def test_station_freshness_matches_plain_reading(spark, land):
         if not isinstance(body, dict) or not isinstance(body.get("results"), list):
             continue
         records = [r for r in body["results"] if isinstance(r, dict)]
-        if not records:
-            continue
-        s = per_station.setdefault(resp.location_id, {"polls": set(), "last": None, "newest": None})
-        s["polls"].add(resp.poll_id)
-        s["last"] = max(filter(None, [s["last"], resp.polled_at]))
         for r in records:
             when = r.get("datetime")
             t = instant(when.get("utc")) if isinstance(when, dict) else instant(when)
@@ -289,3 +291,5 @@ def test_station_freshness_matches_plain_reading(spark, land):
         if s["newest"] is not None:
             lag = (s["last"] - s["newest"]).total_seconds() / 3600
             assert r.lag_hours == pytest.approx(round(lag, 1)) and r.quiet == (lag > 24)
+        else:
+            assert r.lag_hours is None and r.quiet

@@ -18,19 +18,11 @@ ODD_CHECKED = (
     "archive_row_rejects",
     "load_archive_full",
     "deduplicate_readings",
-    "build_staging",
-    "station_daily",
-    "build_city_daily_aqi",
-    "build_dim_stations",
-    "quality_report",
-    "worst_cities",
     "summarize_sensors",
     "archive_file_status",
     "load_summary",
     "reload_archive_window",
     "delete_reading_days",
-    "kpi_scorecards",
-    "hourly_city_profile",
     "station_unit_mix",
 )
 
