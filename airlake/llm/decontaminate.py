@@ -51,12 +51,14 @@ def _scan(length: int, wanted: list[int]) -> Column:
 
 def _join_places(docs: DataFrame, grams: DataFrame, lengths: list[int]) -> DataFrame:
     """The same places by a join on the hashes, for benchmarks of any size."""
-    windows = F.concat(
-        *[
-            F.transform(_starts(n), lambda at, n=n: F.struct(_place(at, n).alias("place"), F.xxhash64(_window("hashes", at, n)).alias("hash")))
-            for n in lengths
-        ]
-    )
+
+    def hashed(length: int) -> Column:
+        return F.transform(
+            _starts(length),
+            lambda at: F.struct(_place(at, length).alias("place"), F.xxhash64(_window("hashes", at, length)).alias("hash")),
+        )
+
+    windows = F.concat(*map(hashed, lengths))
     each = docs.select("doc_id", F.explode(windows).alias("w")).select("doc_id", "w.place", "w.hash")
     met = each.join(grams.select("hash").distinct(), "hash", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     nothing = F.array().cast("array<struct<start:int,end:int>>")
