@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from airlake.llm.arrow import pieces
 from airlake.llm.graph import components
+from airlake.llm.idfilter import possibly_in
 from airlake.llm.storage import saved
 from airlake.llm.words import Hashes, mix, shingles
 
@@ -174,7 +175,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     # Texts of the documents that meet any other.
     involved = met.select("id").union(met.select(F.col("first").alias("id"))).distinct()
-    texts = saved(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(involved, "id", "left_semi"))
+    texts = possibly_in(docs.select(F.col("doc_id").cast("long").alias("id"), "text"), involved)
+    texts = saved(texts.join(involved, "id"))  # a semi-join would be moved before the filter
 
     # A long list passes its first member in several slices, each a task's work.
     slices = met.groupBy("first").agg(F.ceil(F.count("*") / SLICE).alias("slices"))
