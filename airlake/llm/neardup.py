@@ -91,7 +91,7 @@ class _Block:
         self.ids: list[int] = []
         self.parts: list[int] = []
         self.sets: list[Hashes] = []
-        self.index: tuple[Hashes, np.ndarray, np.ndarray, np.ndarray, Hashes] | None = None
+        self.index: tuple[Hashes, np.ndarray, np.ndarray, np.ndarray, tuple[Hashes, np.ndarray]] | None = None
 
     def add(self, doc: int, part: int, own: Hashes) -> None:
         self.ids.append(doc)
@@ -102,19 +102,15 @@ class _Block:
         if not self.ids:
             return []
         if self.index is None:
-            owner = np.repeat(np.arange(len(self.sets)), [len(s) for s in self.sets])
-            values = np.concatenate(self.sets)
-            order = np.argsort(values, kind="stable")
-            low = np.full((len(self.sets), SKETCH), np.uint64(2**64 - 1))
-            for i, s in enumerate(self.sets):
-                low[i, : min(SKETCH, len(s))] = s[:SKETCH]
-            self.index = values[order], owner[order], np.array([len(s) for s in self.sets]), np.array(self.parts), low
-        values, owner, sizes, parts, low = self.index
+            sizes = np.array([len(s) for s in self.sets])
+            sketched = _inverted([s[:SKETCH] for s in self.sets])
+            self.index = *_inverted(self.sets), sizes, np.array(self.parts), sketched
+        values, owner, sizes, parts, sketched = self.index
         small, large = np.minimum(sizes, len(own)), np.maximum(sizes, len(own))
         fit = (parts != part) & (100 * small >= percent * large)
         if not fit.any():
             return []
-        fit[fit] = _estimate(low[fit], own) >= percent / 100 - 0.3
+        fit &= _possible(sketched, sizes, own, percent)
         if not fit.any():
             return []
         if fit.sum() <= 4:
@@ -122,25 +118,35 @@ class _Block:
             for i in np.flatnonzero(fit):
                 shared[i] = len(np.intersect1d(self.sets[i], own, assume_unique=True))
         else:
-            start, end = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
-            n = end - start
-            at = np.repeat(start - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
-            shared = np.bincount(owner[at], minlength=len(sizes))
+            shared = _shared(values, owner, own, len(sizes))
         fit &= 100 * shared >= percent * (sizes + len(own) - shared)
         return [self.ids[i] for i in np.flatnonzero(fit) if self.ids[i] != doc]
 
 
-def _estimate(low: Hashes, own: Hashes) -> np.ndarray:
-    """Estimated similarity of the held sketches with a document: the shared part of the union's sketch.
+def _inverted(sets: list[Hashes]) -> tuple[Hashes, np.ndarray]:
+    """All values of the sets in order, and whose each is."""
+    values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(values, kind="stable")
+    return values[order], owner[order]
 
-    The true value is at least 0.3 higher less than once in a thousand million cases.
+
+def _shared(values: Hashes, owner: np.ndarray, own: Hashes, count: int) -> np.ndarray:
+    """How many of the values in ``own`` each of the ``count`` sets has."""
+    start, end = np.searchsorted(values, own, "left"), np.searchsorted(values, own, "right")
+    n = end - start
+    at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+    return np.bincount(owner[at], minlength=count)
+
+
+def _possible(sketched: tuple[Hashes, np.ndarray], sizes: np.ndarray, own: Hashes, percent: int) -> np.ndarray:
+    """Which held sets may be similar enough, by the sketch of their union with ``own``.
+
+    The share of the union's smallest values that both have estimates the similarity; what the
+    two sketches share is no less. The estimate is 0.3 too low less than once in a thousand
+    million cases, so only what is below by more is left out.
     """
-    mine = own[:SKETCH]
-    shared = np.isin(low, mine)
-    # Rank of each held value in the union: those below it on either side, shared ones once.
-    rank = np.arange(low.shape[1]) + np.searchsorted(mine, low) - (np.cumsum(shared, axis=1) - shared)
-    total = np.minimum(SKETCH, (low < np.uint64(2**64 - 1)).sum(axis=1) + len(mine) - shared.sum(axis=1))
-    return (shared & (rank < SKETCH)).sum(axis=1) / np.maximum(total, 1)
+    both = _shared(*sketched, own[:SKETCH], len(sizes))
+    return both >= (percent / 100 - 0.3) * np.minimum(SKETCH, np.maximum(sizes, len(own)))
 
 
 def _block(part: Column) -> Column:
