@@ -90,16 +90,15 @@ def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
     return sorted(rules, key=lambda name: -measured[name][1] / max(measured[name][0] - idle, 1e-3))
 
 
-def cascade(docs: DataFrame, rules: dict[str, Column], sample: int = SAMPLE) -> DataFrame:
-    """Add ``rejected_by``: the first rule that rejects the document, null if none does.
+def judge(docs: DataFrame, rules: dict[str, Column], sample: int = SAMPLE) -> DataFrame:
+    """Measure the documents and add ``rejected_by``: the first rule that rejects one, null if none does.
 
     Rules run in the order of ``order_rules`` over about ``sample`` documents, and a rejected
     document skips the rest. The order changes the time and which rule is named, never
     whether a document is rejected. A rule that gives null does not reject.
     """
-    count = docs.count()
-    few = saved(docs.sample(min(1.0, sample / max(count, 1)), seed=7))
+    few = saved(measure(docs.sample(min(1.0, sample / max(docs.count(), 1)), seed=7)))
     verdict = F.lit(None).cast("string")
     for name in reversed(order_rules(few, rules)):
         verdict = F.when(rules[name], F.lit(name)).otherwise(verdict)
-    return docs.withColumn("rejected_by", verdict)
+    return measure(docs).withColumn("rejected_by", verdict)

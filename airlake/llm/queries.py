@@ -45,7 +45,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """What the quality rules count in each document, and whether they keep it."""
     rules = quality.default_rules()
-    judged = quality.cascade(quality.measure(documents(spark, root)), rules)
+    judged = quality.judge(documents(spark, root), rules)
     return judged.select(
         "doc_id",
         "n_words",
