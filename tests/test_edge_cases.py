@@ -206,7 +206,7 @@ def test_station_with_only_id_and_name(spark):
 
 
 def test_sensor_names_keep_order_and_repeats(spark):
-    sensor = lambda name: (1, name, (1, name, "u", name.upper()))
+    sensor = lambda name: (1, name, (1, name, "u", name.upper()))
     records = [(7, "S", "C", "UTC", True, None, (20.0, None), [sensor("pm25"), sensor("o3"), sensor("pm25"), (2, "x", None)])]
     (r,) = stations.station_table(stations.station_records(pages_df(spark, records))).collect()
     assert r.parameters == '["pm25", "o3", "pm25", null]' and r.sensor_count == 4
