@@ -16,6 +16,14 @@ SAMPLE = 2000
 # Words of abuse; a document with several of them is rejected.
 INSULTS = ["clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless"]
 
+# Letters of the word beginnings that abuse is learned by, and how often a text must hold them to count.
+SHORTEST, LONGEST, OFTEN = 4, 8, 3
+# About how many labelled documents per language and label, at most, abuse is learned from.
+PER_LABEL = 2000
+# A beginning is abusive if this many toxic texts repeat it, and toxic texts so many times as often as others.
+LEAST_TEXTS, LEAST_RATIO = 3, 30
+_LETTER = r"\p{L}\p{M}"
+
 
 def _without(text: Column, letters: str) -> Column:
     return F.translate(text, letters, "")
@@ -76,6 +84,53 @@ def default_rules() -> dict[str, Column]:
     }
 
 
+def learn_abuse(docs: DataFrame, labels: DataFrame) -> dict[str | None, list[str]]:
+    """Beginnings of words that toxic texts of a language repeat and others hardly do, by language.
+
+    ``docs`` has ``doc_id``, ``text`` and ``lang``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
+    Beginnings also find inflected and compound words. Equal texts count once. Of beginnings
+    that contain each other, the one in most toxic texts stays, and of those the longest.
+    """
+    labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    labelled = docs.select("doc_id", "lang").join(labels, "doc_id")
+    sizes = labelled.groupBy(F.col("lang").alias("_lang"), F.col("toxic").alias("_toxic")).agg(F.count("*").alias("_n"))
+    same = F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("toxic") == F.col("_toxic"))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("_n") < PER_LABEL * 1_000_000
+    chosen = labelled.join(F.broadcast(sizes), same & drawn).select("doc_id", "toxic")
+    texts = docs.select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
+
+    words = F.filter(F.split(F.lower("text"), f"[^{_LETTER}]+"), lambda w: F.length(w) >= SHORTEST)
+    cuts = [F.filter(F.transform("_words", lambda w: F.substring(w, 1, n)), lambda w: F.length(w) == n) for n in range(SHORTEST, LONGEST + 1)]
+    texts = texts.withColumn("_words", words).withColumn("_starts", F.array_sort(F.concat(*cuts)))
+    often = F.filter("_starts", lambda x, i: x == F.get("_starts", i + OFTEN - 1))
+    texts = texts.select("lang", "toxic", F.xxhash64("text").alias("_text"), F.array_distinct(often).alias("starts"))
+    texts = saved(texts.dropDuplicates(["lang", "toxic", "_text"]))
+
+    toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    totals = {r["lang"]: (r["toxic"], r["clean"]) for r in texts.groupBy("lang").agg(toxic.alias("toxic"), clean.alias("clean")).collect()}
+    counts = texts.select("lang", "toxic", F.explode("starts").alias("start")).groupBy("lang", "start")
+    counts = counts.agg(toxic.alias("toxic"), clean.alias("clean")).where(F.col("toxic") >= LEAST_TEXTS)
+    counts = counts.where(F.col("toxic") > F.col("clean")).orderBy(F.desc("toxic"), F.desc(F.length("start")), "start")
+    found: dict[str | None, list[str]] = {}
+    for r in counts.collect():
+        bad, good = totals[r["lang"]]
+        own = found.setdefault(r["lang"], [])
+        if r["toxic"] / bad >= LEAST_RATIO * (r["clean"] + 1) / (good + 2):
+            if not any(r["start"].startswith(x) or x.startswith(r["start"]) for x in own):
+                own.append(r["start"])
+    return {lang: starts for lang, starts in found.items() if starts}
+
+
+def abuse_rule(abuse: dict[str | None, list[str]]) -> Column:
+    """Whether a text repeats what ``learn_abuse`` found for its language, or for any if it has none."""
+    text = F.lower(F.coalesce("text", F.lit("")))
+    rule = F.lit(False)
+    for lang, starts in abuse.items():
+        own = F.col("lang").isNull() | F.col("lang").eqNullSafe(F.lit(lang))
+        rule |= own & (F.regexp_count(text, F.lit(f"(?<![{_LETTER}])(?:{'|'.join(starts)})")) >= OFTEN)
+    return rule
+
+
 def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
     """Rule names by documents rejected per second, most first, as measured on ``sample``."""
 

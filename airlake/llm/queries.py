@@ -1,8 +1,9 @@
 """Jobs over a folder of corpus tables: each runs one operator on a whole table.
 
 ``root`` holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``),
-``benchmark.parquet`` (``item_id``, ``text``) and ``conversations.parquet`` (``conv_id``, ``turn``,
-``role``, ``text``). Tokenizer files lie in the folder that TOKENIZER_DIR names.
+``labels.parquet`` (``doc_id``, ``toxic``), ``benchmark.parquet`` (``item_id``, ``text``) and
+``conversations.parquet`` (``conv_id``, ``turn``, ``role``, ``text``). Tokenizer files lie in the
+folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
@@ -43,9 +44,14 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """What the quality rules count in each document, and whether they keep it."""
-    rules = quality.default_rules()
-    judged = quality.judge(documents(spark, root), rules)
+    """What the quality rules count in each document, and whether they keep it.
+
+    Abuse is learned from labelled documents outside a fixed fifth.
+    """
+    docs, labels = documents(spark, root), spark.read.parquet(f"{root}/labels.parquet")
+    abuse = quality.learn_abuse(docs, labels.where(~language.held_out(F.col("doc_id"))))
+    rules = quality.default_rules() | {"abuse": quality.abuse_rule(abuse)}
+    judged = quality.judge(docs, rules)
     return judged.select(
         "doc_id",
         "n_words",

@@ -126,6 +126,27 @@ def test_rule_order_never_changes_the_verdict(docs):
     assert all((r.rejected_by is not None) == r.bad for r in judged.collect())
 
 
+def test_abuse_is_learned_for_each_language(spark):
+    # Made-up languages; toxic texts repeat words that begin with a made-up term of abuse.
+    draw, texts = random.Random(6), []
+    for i in range(400):
+        lang, abuse = ("xx", "Grôlp") if i % 2 else ("yy", "vexxar")
+        said = ["".join(draw.choices("aeioutn", k=6)) for _ in range(60)]
+        toxic = i % 8 < 2
+        for at in draw.sample(range(60), 4 if toxic else i % 16 == 4):
+            said[at] = abuse + said[at][:3]
+        texts.append((i, " ".join(said), lang, int(toxic)))
+    table = spark.createDataFrame(texts, "doc_id long, text string, lang string, toxic int")
+    held = language.held_out(F.col("doc_id"))
+    abuse = quality.learn_abuse(table.drop("toxic"), table.where(~held).select("doc_id", "toxic"))
+    assert {k: [x[:5] for x in v] for k, v in abuse.items()} == {"xx": ["grôlp"], "yy": ["vexxa"]}
+    rules = quality.default_rules() | {"abuse": quality.abuse_rule(abuse)}
+    for new in (table.where(held), table.where(held).withColumn("lang", F.lit(None).cast("string"))):
+        found = quality.judge(new, rules).collect()
+        assert len(found) > 40 and all((r.rejected_by == "abuse") == (r.toxic == 1) for r in found)
+    assert quality.learn_abuse(table.drop("toxic"), table.select("doc_id", "toxic").limit(0)) == {}
+
+
 def test_chat_round_trip(spark):
     # Made-up turns: shared beginnings, control strings, and missing values.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "a"), (2, 0, "user", "hi"), (2, 1, "assistant", "b\n"), (2, 2, "user", None)]
