@@ -21,8 +21,15 @@ LEAST_SCORE = 0.35
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters or without a likely language; fill in missing languages."""
-    found = language.identify(docs, language.fit(docs))
+    """Drop documents without letters or without a likely language; fill in missing languages.
+
+    Languages are learned from the documents that name theirs. Where none does, only
+    documents without letters are dropped, and languages stay missing.
+    """
+    network = language.fit(docs)
+    if network is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, network)
     kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
