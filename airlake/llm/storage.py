@@ -23,6 +23,21 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, number: str) -> DataFrame:
+    """Add ``number``: a whole number that no other row has, ascending by ``doc_id``, null ids last.
+
+    It is ``doc_id`` itself where that tells all rows apart. Otherwise the rows are stored with
+    their numbers, so that every later read finds the same ones.
+    """
+    own = F.col("doc_id").try_cast("long")
+    if docs.select(own.alias("id")).groupBy("id").count().where("id is null or count > 1").isEmpty():
+        return docs.withColumn(number, own)
+    # Rows with equal ids are dealt over several tasks by chance.
+    order = [F.asc_nulls_last("doc_id"), F.asc("_chance")]
+    dealt = docs.withColumn("_chance", F.rand(7)).repartitionByRange(*order).sortWithinPartitions(*order)
+    return saved(dealt.drop("_chance").withColumn(number, F.monotonically_increasing_id()))
+
+
 def with_offsets(df: DataFrame, order: list[str], length: str, offset: str) -> DataFrame:
     """Add ``offset``: the sum of ``length`` over all rows before this one in ``order``.
 

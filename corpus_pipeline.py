@@ -2,7 +2,8 @@
 
 Each stage of ``STAGES`` takes ``(spark, docs, root)`` and returns what it keeps, which ``run``
 writes and rereads as the next stage's ``docs``. All stages but the last return the columns
-of ``documents``.
+of ``documents``. Rows may share a ``doc_id`` or have none: the stages tell them apart by a
+number of their own.
 """
 
 from __future__ import annotations
@@ -14,10 +15,17 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from airlake.llm import decontaminate, language, neardup, packing, substrings
 from airlake.llm.encoding import tokenizer_path
 from airlake.llm.queries import BYTE_LEVEL, END_ID, documents
-from airlake.llm.storage import saved
+from airlake.llm.storage import numbered, saved
 
 # Mean probability below which no language is trusted; real text reaches more.
 LEAST_SCORE = 0.35
+# The column that tells rows apart within a stage.
+ROW = "_row"
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """The texts with the row's number as their id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,15 +43,18 @@ def identified_language(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that agrees by 80 % of five-word shingles."""
-    dropped = neardup.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document by id of each group that agrees by 80 % of five-word shingles."""
+    rows = numbered(docs, ROW)
+    dropped = neardup.near_duplicates(_by_row(rows)).where(~F.col("kept")).select(F.col("doc_id").alias(ROW))
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages of 50 words that an earlier document has; drop what is left without words."""
-    cut = substrings.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept_text", "n_words", "n_removed")
-    joined = docs.join(cut, "doc_id", "left").where("n_removed is null or n_removed < n_words")
+    rows = numbered(docs, ROW)
+    cut = substrings.remove_repeats(_by_row(rows)).where("n_removed > 0")
+    cut = cut.select(F.col("doc_id").alias(ROW), "kept_text", "n_words", "n_removed")
+    joined = rows.join(cut, ROW, "left").where("n_removed is null or n_removed < n_words")
     text = F.when(F.col("n_removed").isNotNull(), F.col("kept_text")).otherwise(F.col("text"))
     joined = joined.withColumn("text", text)
     changed = {"n_chars": F.when(F.col("n_removed").isNull(), F.col("n_chars")).otherwise(F.length("text"))}
@@ -52,8 +63,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark passage of ten words."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs, ROW)
+    leaks = decontaminate.find_leaks(_by_row(rows), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return rows.join(leaks.where("contaminated").select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
