@@ -1,23 +1,38 @@
 """Jobs over a folder of corpus tables: each runs one operator on a whole table.
 
 ``root`` holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``),
-``labels.parquet`` (``doc_id``, ``toxic``), ``benchmark.parquet`` (``item_id``, ``text``) and
-``conversations.parquet`` (``conv_id``, ``turn``, ``role``, ``text``). Tokenizer files lie in the
-folder that TOKENIZER_DIR names.
+``labels.parquet`` (``doc_id``, ``toxic``), ``benchmark.parquet`` (``item_id``, ``text``),
+``conversations.parquet`` (``conv_id``, ``turn``, ``role``, ``text``) and ``embeddings.parquet``
+(``vec_id``, ``embedding``, ``label``). Tokenizer files lie in the folder that TOKENIZER_DIR names.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from airlake.llm import decontaminate, language, neardup, packing, quality, sharding, substrings, token_counts, tokenfile
+from airlake.llm import (
+    decontaminate,
+    language,
+    mixing,
+    neardup,
+    packing,
+    quality,
+    sharding,
+    substrings,
+    token_counts,
+    tokenfile,
+    vector_codes,
+)
 from airlake.llm.encoding import tokenizer_path
 from airlake.session import shared_folder
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_ID = 2
+# Weights of sources in the mix, repeated along their names in code-point order.
+MIX_WEIGHTS = (5, 2, 1)
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -107,3 +122,18 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four bytes for each embedding, what they miss of it, and a digest of the codebooks they refer to."""
+    codes, books = vector_codes.compress(spark.read.parquet(f"{root}/embeddings.parquet"))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document, no source more than three times."""
+    weigh = lambda sources: [MIX_WEIGHTS[i % len(MIX_WEIGHTS)] for i in range(len(sources))]
+    return mixing.mix_sources(documents(spark, root), weigh)
