@@ -8,22 +8,27 @@ reads as NULL instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlake.functions.once import computed_once
+
 # The cast alone would read "12:30" as today and "2025" as New Year.
 DATE_AND_TIME = r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
 
 
-def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL for invalid JSON, duplicate keys, NaN or Infinity.
+def with_parsed(df: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add ``name``: the VARIANT of JSON ``text``, parsed once per row.
 
-    The parser stops after the first value, so text after it is caught by
-    parsing the same text as an array element and as a field's value too.
+    NULL for invalid JSON, duplicate keys, NaN or Infinity. The parser stops after the first
+    value and ignores text after it. So the text is parsed as the first element of a list whose second
+    is a hash of the text: only if nothing but the value stands before it does that hash come second.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-    alone = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.when(whole & alone, F.try_parse_json(text))
+    end = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]")))
+    both = computed_once(df, {"_pair": pair, "_end": end})
+    alone = F.try_variant_get("_pair", "$[1]", "bigint") == F.col("_end")
+    return both.withColumn(name, F.when(alone, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair", "_end")
 
 
 def field(doc: Column, path: str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # White space a number may carry around it (the ASCII white-space characters).
 WHITESPACE = " \t\n\x0b\x0c\r"
+INTEGER_CHARS = "0123456789+-"
 # Characters of a decimal number; letters are allowed only in NaN / Inf / Infinity.
 DECIMAL_CHARS = "0123456789+-.eE"
 
@@ -35,15 +36,10 @@ def parse_integer(col: Column) -> Column:
     """The 64-bit integer written in the text (optional sign, ASCII digits, white space
     around); NULL when it is not one or does not fit.
 
-    Spark's ANSI cast already accepts exactly that form and refuses fractions,
-    exponents and overflow, so it is the whole test.
+    Spark's ANSI cast refuses fractions, exponents and overflow. It would drop control
+    characters around the digits, so the text may hold none but white space.
     """
-    return col.try_cast("bigint")
-
-
-def is_integer_text(col: Column) -> Column:
-    """True when the text is an integer that fits in 64 bits."""
-    return parse_integer(col).isNotNull()
+    return F.when(_only(col, INTEGER_CHARS + WHITESPACE), col.try_cast("bigint"))
 
 
 def parse_number(col: Column) -> Column:
@@ -52,14 +48,13 @@ def parse_number(col: Column) -> Column:
 
     The cast decides validity; the character check only refuses what the cast
     would also take but is not a decimal number (hex floats, d/f suffixes).
+    A signed NaN is read here, as the cast knows it in some spellings only.
     """
     letters = F.translate(F.lower(col), DECIMAL_CHARS.lower() + WHITESPACE, "")
-    return F.when(letters.isin("", "nan", "inf", "infinity"), col.try_cast("double"))
-
-
-def is_number_or_empty(col: Column) -> Column:
-    """True when the text is NULL, empty, or a number as ``parse_number`` reads it."""
-    return col.isNull() | (col == F.lit("")) | parse_number(col).isNotNull()
+    signed = F.lower(_stripped(col)).isin("nan", "+nan", "-nan")
+    return F.when(letters.isin("", "inf", "infinity"), col.try_cast("double")).when(
+        (letters == "nan") & signed, F.lit(float("nan"))
+    )
 
 
 def parse_instant(col: Column) -> Column:
@@ -76,10 +71,10 @@ def path_station_id(path: Column) -> Column:
 
 def path_file_date(path: Column) -> Column:
     """The YYYYMMDD date in an archive file name (location-{id}-{YYYYMMDD}.csv.gz), as a date."""
-    tail = F.substring_index(path, "-", -1)
-    digits = F.substring(tail, 1, 8)
-    ok = tail.endswith(".csv.gz") & (F.length(tail) == 15) & _only(digits, "0123456789")
-    return F.when(ok, F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("date"))
+    digits = F.substring(path, -15, 8)
+    named = (F.substring(path, -16, 1) == "-") & path.endswith(".csv.gz") & _only(digits, "0123456789")
+    parts = [F.substring(digits, at, size) for at, size in ((1, 4), (5, 2), (7, 2))]
+    return F.when(named, F.concat_ws("-", *parts).try_cast("date"))
 
 
 def archive_path(station_id: Column, file_date: Column) -> Column:

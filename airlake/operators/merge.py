@@ -40,6 +40,16 @@ def latest_sensor_attributes(raw: DataFrame) -> DataFrame:
     )
 
 
+def match_stream_sensors(stream: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Every stream row once, with its sensor's parameter, units and location, and whether the sensor is known.
+
+    ``attributes`` is what ``latest_sensor_attributes`` gives.
+    """
+    return stream.join(attributes.withColumn("_known", F.lit(True)), list(SENSOR_KEYS), "left").select(
+        *schemas.STREAM_COLUMNS, "parameter", "units", "location", F.col("_known").isNotNull().alias("resolved")
+    )
+
+
 def resolve_stream_sensors(stream: DataFrame, raw: DataFrame) -> DataFrame:
     """Stream rows with the parameter, units and location of their sensor's latest batch reading.
 
@@ -60,10 +70,9 @@ def unresolved_stream_rows(stream: DataFrame, raw: DataFrame) -> DataFrame:
     return stream.join(attributes, list(SENSOR_KEYS), "left_anti").select(*schemas.STREAM_COLUMNS)
 
 
-def union_sources(raw: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Batch readings and resolved stream readings in the batch schema, tagged by source."""
-    batch = raw.select(*schemas.RAW_MEASUREMENT_COLUMNS, F.lit(SOURCE_BATCH).alias("source"))
-    stream = resolved.select(
+def as_raw_readings(resolved: DataFrame) -> DataFrame:
+    """Resolved stream readings in the schema of batch readings."""
+    return resolved.select(
         "location_id",
         "sensors_id",
         "location",
@@ -73,9 +82,13 @@ def union_sources(raw: DataFrame, resolved: DataFrame) -> DataFrame:
         "parameter",
         "units",
         "value",
-        F.lit(SOURCE_STREAM).alias("source"),
     )
-    return batch.unionByName(stream)
+
+
+def union_sources(raw: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Batch readings and resolved stream readings in the batch schema, tagged by source."""
+    batch = raw.select(*schemas.RAW_MEASUREMENT_COLUMNS, F.lit(SOURCE_BATCH).alias("source"))
+    return batch.unionByName(as_raw_readings(resolved).withColumn("source", F.lit(SOURCE_STREAM)))
 
 
 def clean_merged_readings(

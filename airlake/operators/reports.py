@@ -169,6 +169,28 @@ def category_breakdown(fact: DataFrame, parameter: str = PM25) -> DataFrame:
     return filter_period(fact, parameter).groupBy("city", "aqi_category").agg(F.count(F.lit(1)).alias("city_days"))
 
 
+def pollution_episodes(fact: DataFrame) -> DataFrame:
+    """Runs of consecutive dates on which a city was above the guideline for a parameter.
+
+    A date without a row ends a run, as an unflagged one does. Counting off a city's flagged dates
+    in order, date minus count stays the same within a run and differs between runs. The window
+    holds one row per date of a city and parameter, so it stays small at any number of readings.
+    """
+    flagged = fact.where("exceeds_who_guideline")
+    count = F.row_number().over(Window.partitionBy("city", "parameter").orderBy("measurement_date"))
+    # The least of negated values is the peak, and of its dates the first.
+    peak = F.min(F.struct((-F.col("city_avg_value")).alias("negated"), F.col("measurement_date").alias("date")))
+    runs = flagged.withColumn("_run", F.date_sub("measurement_date", count)).groupBy("city", "parameter", "_run")
+    return runs.agg(
+        F.min("measurement_date").alias("first_date"),
+        F.max("measurement_date").alias("last_date"),
+        F.count(F.lit(1)).alias("days"),
+        F.avg("city_avg_value").alias("mean_value"),
+        F.max("city_avg_value").alias("peak_value"),
+        peak["date"].alias("peak_date"),
+    ).drop("_run")
+
+
 def hourly_city_profile(staging: DataFrame, stations: DataFrame, parameter: str = PM25) -> DataFrame:
     """Diurnal profile: per city and UTC hour of day, the pooled mean of a parameter's readings.
 

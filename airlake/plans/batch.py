@@ -25,11 +25,10 @@ from airlake.operators import marts, quality
 from airlake.operators.staging import clean_readings
 from airlake.plans.warehouse import Warehouse
 from airlake.sources.archive import (
-    archive_row_rejects,
+    accepted_and_rejected,
     as_date,
     in_file_window,
     parse_archive_rows,
-    raw_readings,
     restrict_to_known_stations,
 )
 from airlake.sources.stations import station_ids, station_records, station_table
@@ -37,11 +36,13 @@ from airlake.sources.stations import station_ids, station_records, station_table
 RAW_LOCATIONS = "raw_locations"
 RAW_MEASUREMENTS = "raw_measurements"
 ARCHIVE_REJECTS = "raw_measurement_rejects"
+TYPED_LINES = "archive_lines_typed"
 STAGING_MEASUREMENTS = "staging_measurements"
 FCT_CITY_DAILY_AQI = "fct_city_daily_aqi"
 DIM_STATIONS = "dim_stations"
 
 READING_DATE = "reading_date"
+PARAMETER_KEY = "parameter_key"
 RAW_TABLE_SCHEMA = StructType([*schemas.RAW_MEASUREMENTS.fields, StructField(READING_DATE, DateType())])
 
 # Catalog names of the five batch tables under the names their checks use.
@@ -63,6 +64,9 @@ class ReloadReport:
     rows_loaded: int
     emptied_days: tuple[dt.date, ...]
 
+    def as_change(self) -> tuple[str, dt.date, dt.date, int, int]:
+        return "reload", self.window_start, self.window_end, self.rows_removed, self.rows_loaded
+
 
 #: What every check and every change of the raw readings reported, in the warehouse's own tables.
 CHECK_LOG, CHANGE_LOG = "check_log", "change_log"
@@ -77,9 +81,9 @@ CHANGE_SCHEMA = StructType(
 )
 
 
-def _log_change(wh: Warehouse, change: str, start: dt.date, end: dt.date, removed: int, loaded: int) -> None:
+def _log_changes(wh: Warehouse, changes: Sequence[tuple[str, dt.date, dt.date, int, int]]) -> None:
     wh.create_table(CHANGE_LOG, CHANGE_SCHEMA)
-    wh.insert(CHANGE_LOG, wh.spark.createDataFrame([(change, start, end, removed, loaded)], CHANGE_SCHEMA))
+    wh.insert(CHANGE_LOG, wh.spark.createDataFrame(list(changes), CHANGE_SCHEMA))
 
 
 def days_between(start: dt.date, end: dt.date) -> list[dt.date]:
@@ -120,12 +124,16 @@ def raw_measurements(wh: Warehouse) -> DataFrame:
 def load_archive_full(wh: Warehouse, lines: DataFrame, station_table_df: DataFrame) -> DataFrame:
     """Load every line of known stations' files; quarantine lines that do not parse.
 
-    Replaces the whole raw readings table and the rejects table.
+    Replaces the whole raw readings table and the rejects table. Lines are typed once, into
+    a table that both are filled from.
     """
     own = restrict_to_known_stations(lines, station_ids(station_table_df))
+    sorted_lines = accepted_and_rejected(own)
+    typed = wh.overwrite(TYPED_LINES, sorted_lines, sorted_lines.schema)
     ensure_raw_table(wh)
-    wh.insert(RAW_MEASUREMENTS, with_reading_date(raw_readings(own)), mode="replace_all")
-    wh.overwrite(ARCHIVE_REJECTS, archive_row_rejects(own), schemas.ARCHIVE_REJECTS)
+    accepted = typed.where(F.col("rejected").isNull()).select(*schemas.RAW_MEASUREMENT_COLUMNS)
+    wh.insert(RAW_MEASUREMENTS, with_reading_date(accepted), mode="replace_all")
+    wh.overwrite(ARCHIVE_REJECTS, typed.where(F.col("rejected").isNotNull()).select("rejected.*"), schemas.ARCHIVE_REJECTS)
     return raw_measurements(wh)
 
 
@@ -158,14 +166,20 @@ def reload_archive_window(
     run_date: dt.date | str,
     lookback_days: int = rules.LOOKBACK_DAYS,
 ) -> ReloadReport:
-    """Replace the window's days of raw readings with what the archive holds now.
+    """Replace the window's days of raw readings with what the archive holds now, and log it."""
+    report = _replace_window(wh, parsed, as_date(run_date), lookback_days)
+    _log_changes(wh, [report.as_change()])
+    return report
+
+
+def _replace_window(wh: Warehouse, parsed: DataFrame, run: dt.date, lookback_days: int) -> ReloadReport:
+    """Put the archive's rows of the window in the place of the table's.
 
     ``parsed`` is the archive as ``known_parsed_lines`` gives it.  Step 1
     replaces the window dates that receive rows (dynamic partition
     overwrite).  Step 2 drops the window dates that received none.  Rows
     outside the window and rows without a time are never touched.
     """
-    run = as_date(run_date)
     start, end = run - dt.timedelta(days=lookback_days), run
     days = days_between(start, end)
     ensure_raw_table(wh)
@@ -183,9 +197,7 @@ def reload_archive_window(
     metrics = seen.get
     emptied = tuple(d for i, d in enumerate(days) if not metrics.get(f"d{i}"))
     wh.drop_partitions(RAW_MEASUREMENTS, READING_DATE, emptied)
-    loaded = int(metrics.get("rows", 0))
-    _log_change(wh, "reload", start, end, int(removed), loaded)
-    return ReloadReport(run, start, end, int(removed), loaded, emptied)
+    return ReloadReport(run, start, end, int(removed), int(metrics.get("rows", 0)), emptied)
 
 
 def delete_reading_days(wh: Warehouse, start: dt.date | str, end: dt.date | str) -> int:
@@ -198,7 +210,7 @@ def delete_reading_days(wh: Warehouse, start: dt.date | str, end: dt.date | str)
     lo, hi = as_date(start), as_date(end)
     removed = wh.table(RAW_MEASUREMENTS).where(F.col(READING_DATE).between(F.lit(lo), F.lit(hi))).count()
     wh.drop_partitions(RAW_MEASUREMENTS, READING_DATE, days_between(lo, hi))
-    _log_change(wh, "delete", lo, hi, int(removed), 0)
+    _log_changes(wh, [("delete", lo, hi, int(removed), 0)])
     return int(removed)
 
 
@@ -228,7 +240,9 @@ def backfill_daily_runs(
         partition_by=("file_date",),
     )
     parsed = wh.table(PARSED_ARCHIVE)
-    return [reload_archive_window(wh, parsed, run, lookback_days) for run in sorted(run_dates)]
+    reports = [_replace_window(wh, parsed, run, lookback_days) for run in sorted(run_dates)]
+    _log_changes(wh, [report.as_change() for report in reports])
+    return reports
 
 
 # ---- staging and marts -----------------------------------------------------
@@ -264,22 +278,25 @@ def build_city_daily_aqi(wh: Warehouse, staging_df: DataFrame | None = None) ->
     """Rebuild the city-day fact, partitioned by parameter so reports prune to one.
 
     Rebalancing on the parameter keeps each file to one, and splits a parameter
-    that holds most rows across tasks.
+    that holds most rows across tasks. A partition of empty text would read back as NULL, so the
+    partition column holds the parameter behind an underscore.
     """
     staged = staging(wh) if staging_df is None else staging_df
-    fact = marts.city_daily_aqi(staged, stations(wh))
+    fact = marts.city_daily_aqi(staged, stations(wh)).withColumn(PARAMETER_KEY, F.concat(F.lit("_"), "parameter"))
     wh.overwrite(
         FCT_CITY_DAILY_AQI,
-        fact.hint("rebalance", "parameter"),
-        schemas.FCT_CITY_DAILY_AQI,
-        partition_by=("parameter",),
+        fact.hint("rebalance", PARAMETER_KEY),
+        StructType([*schemas.FCT_CITY_DAILY_AQI.fields, StructField(PARAMETER_KEY, StringType())]),
+        partition_by=(PARAMETER_KEY,),
         sort_within=("city", "measurement_date"),
     )
     return fact_table(wh)
 
 
 def fact_table(wh: Warehouse) -> DataFrame:
-    return wh.table(FCT_CITY_DAILY_AQI).select(*schemas.FACT_COLUMNS)
+    """The fact; its parameter is read from the partition, so a filter on it picks partitions."""
+    parameter = F.substring(F.col(PARAMETER_KEY), 2, 2**31 - 1)
+    return wh.table(FCT_CITY_DAILY_AQI).withColumn("parameter", parameter).select(*schemas.FACT_COLUMNS)
 
 
 def build_dim_stations(wh: Warehouse, staging_df: DataFrame | None = None) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake import schemas
-from airlake.operators import marts, merge, quality, reports, staging
-from airlake.plans import batch
+from airlake.operators import cities, marts, merge, quality, reconcile, reports, staging
+from airlake.plans import batch, uploads
 from airlake.plans.warehouse import Warehouse
 from airlake.session import configure
 from airlake.sources import archive, latest, stations
 from airlake.sources.landing import Landing
-from airlake.streaming import ingest, messages, publish
+from airlake.streaming import ingest, lag, live, messages, publish, tables
 
 MANIFEST_RUN_DATE = dt.date(2025, 11, 20)
 WINDOW_START, WINDOW_END = dt.date(2025, 11, 13), dt.date(2025, 11, 20)
@@ -109,6 +109,11 @@ def load_stations(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def repair_station_cities(spark: SparkSession, root: str) -> DataFrame:
+    """One city name per station: spelling variants settled, missing cities taken from the nearest station."""
+    return cities.repair_station_cities(_records(_landing(spark, root)))
+
+
 # ---- archive ---------------------------------------------------------------
 
 
@@ -191,6 +196,14 @@ def delete_reading_days(spark: SparkSession, root: str) -> DataFrame:
     return batch.raw_measurements(wh)
 
 
+def merge_archive_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Staging after merging all archive files by upload day, so the latest ingestion of a reading wins."""
+    land = _landing(spark, root)
+    wh = Warehouse.create(spark)
+    uploads.merge_archive_uploads(wh, archive.parse_archive_rows(_known_lines(land)), land.archive_listing())
+    return uploads.merged_readings(wh)
+
+
 # ---- staging ---------------------------------------------------------------
 
 
@@ -361,16 +374,21 @@ def filter_period(spark: SparkSession, root: str) -> DataFrame:
     return reports.filter_period(_fact(_landing(spark, root)), "pm25", PERIOD_START, PERIOD_END)
 
 
+def _marts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The fact and the dimension over staging that is stored first, so the archive is cleaned once."""
+    land = _landing(spark, root)
+    staged = Warehouse.create(spark).overwrite(batch.STAGING_MEASUREMENTS, _staging(land), schemas.STAGING_MEASUREMENTS)
+    return marts.city_daily_aqi(staged, _stations(land)), marts.dim_stations(staged, _stations(land))
+
+
 def kpi_scorecards(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures: stations, cities with PM2.5 data, PM2.5 exceedance rate."""
-    land = _landing(spark, root)
-    return reports.kpi_scorecards(_fact(land), _dim(land))
+    return reports.kpi_scorecards(*_marts(spark, root))
 
 
 def approx_kpi_scorecards(spark: SparkSession, root: str) -> DataFrame:
     """Headline figures with approximate distinct counts."""
-    land = _landing(spark, root)
-    return reports.approx_kpi_scorecards(_fact(land), _dim(land))
+    return reports.approx_kpi_scorecards(*_marts(spark, root))
 
 
 def pollution_hotspots(spark: SparkSession, root: str) -> DataFrame:
@@ -408,6 +426,11 @@ def compare_cities(spark: SparkSession, root: str) -> DataFrame:
     return reports.compare_cities(_fact(_landing(spark, root)))
 
 
+def pollution_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """How long each city stayed above the guideline for a pollutant without a break, and how bad it got."""
+    return reports.pollution_episodes(_fact(_landing(spark, root)))
+
+
 def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """PM2.5 city-days per city and health category."""
     return reports.category_breakdown(_fact(_landing(spark, root)))
@@ -485,9 +508,37 @@ def consume_sensor_messages(spark: SparkSession, root: str) -> DataFrame:
     return ingest.read_stream_table(spark, tables.table_path)
 
 
+def stream_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """What the stream ingest did with the topic: messages written per event day, and rejected per reason."""
+    land = _landing(spark, root)
+    wh = Warehouse.create(spark)
+    tables.ingest_tables(wh, land.sensor_messages_stream(), f"{wh.root}/_checkpoints/stream_tables", CONSUMED_AT)
+    return tables.stream_load_summary(wh.table(tables.LOAD_LOG))
+
+
+def stream_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per station: the delay between each stream reading's time and its production."""
+    counts = lag.lag_counts(_stream(_landing(spark, root)))
+    return lag.stream_lag(Warehouse.create(spark).overwrite("stream_lag_counts", counts, counts.schema))
+
+
 # ---- batch and stream together ---------------------------------------------
 
 
+def reconcile_stream_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day: what stream and archive both have, what differs, and what only one has."""
+    return reconcile.reconcile_stream_archive(dedupe_stream_readings(spark, root), _raw(_landing(spark, root)))
+
+
+def live_city_aqi(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's air quality over the 24 hours before every full hour, kept from the message stream."""
+    land, wh, station_df = _loaded(spark, root)
+    checkpoint = f"{wh.root}/_checkpoints/live_city_aqi"
+    sensors = merge.latest_sensor_attributes(batch.raw_measurements(wh))
+    sensors = wh.overwrite("latest_sensor_attributes", sensors, sensors.schema)
+    return live.keep_live_city_aqi(wh, land.sensor_messages_stream(), checkpoint, sensors, station_df, CONSUMED_AT)
+
+
 def resolve_stream_sensors(spark: SparkSession, root: str) -> DataFrame:
     """Stream readings with parameter, units and station name from their sensor's batch rows."""
     land = _landing(spark, root)
@@ -510,9 +561,11 @@ def union_sources(spark: SparkSession, root: str) -> DataFrame:
 def _merged_staging(spark: SparkSession, root: str) -> tuple[Warehouse, DataFrame]:
     land, wh, _ = _loaded(spark, root)
     raw, stream = batch.raw_measurements(wh), _stream(land)
-    unresolved = merge.unresolved_stream_rows(stream, raw)
+    matched = merge.match_stream_sensors(stream, merge.latest_sensor_attributes(raw))
+    matched = wh.overwrite("stream_rows_matched", matched, matched.schema)
+    unresolved = matched.where("not resolved").select(*schemas.STREAM_COLUMNS)
     wh.overwrite("unresolved_stream_rows", unresolved, unresolved.schema)
-    merged = merge.staging_with_stream(raw, stream)
+    merged = merge.clean_merged_readings(merge.union_sources(raw, matched.where("resolved")))
     table = batch.write_clustered(wh, "staging_measurements_merged", merged, merge.MERGED_STAGING)
     return wh, table.select(*schemas.STAGING_COLUMNS, "source")
 

@@ -29,7 +29,7 @@ def _ddl(schema: StructType) -> str:
 
 @contextlib.contextmanager
 def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
-    # insertInto honours the overwrite mode of the session, not a writer option.
+    # insertInto honours the overwrite mode of the frame's session, not a writer option.
     previous = spark.conf.get(OVERWRITE_MODE_KEY, "static")
     spark.conf.set(OVERWRITE_MODE_KEY, mode)
     try:
@@ -97,10 +97,10 @@ class Warehouse:
         target = self.table(table)
         out = df.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
         if mode == "replace_partitions":
-            with _overwrite_mode(self.spark, "dynamic"):
+            with _overwrite_mode(df.sparkSession, "dynamic"):
                 out.write.insertInto(self.name(table), overwrite=True)
         elif mode == "replace_all":
-            with _overwrite_mode(self.spark, "static"):
+            with _overwrite_mode(df.sparkSession, "static"):
                 out.write.insertInto(self.name(table), overwrite=True)
         elif mode == "append":
             out.write.insertInto(self.name(table), overwrite=False)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -37,6 +37,14 @@ def build_session(app_name: str = "airlake", master: str | None = None, **conf:
     return builder.getOrCreate()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` worked out and kept in the shared folder, so that what follows neither repeats nor replans it."""
+    folder, sc = shared_folder(df.sparkSession), df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for tables and checkpoints (``spark.checkpoint.dir``).
 

@@ -11,6 +11,7 @@ file still loads.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from airlake import schemas
 from airlake.functions import rules
 from airlake.functions import text as T
+from airlake.functions.once import computed_once
 
 TEXT_COLUMNS = ("file_path",) + schemas.ARCHIVE_TEXT_FIELDS
 
@@ -65,17 +67,12 @@ def read_archive_window(lines: DataFrame, start: dt.date | str, end: dt.date | s
 
 
 def _reject_reason() -> Column:
+    """Why a line with its typed fields cannot be loaded; an empty number is none."""
+    unread = [F.col(f"typed_{n}").isNull() & (F.coalesce(F.col(n), F.lit("")) != "") for n in ("lat", "lon", "value")]
     return (
-        F.when(~T.is_integer_text(F.col("location_id")), F.lit("bad_location_id"))
-        .when(~T.is_integer_text(F.col("sensors_id")), F.lit("bad_sensors_id"))
-        .when(
-            ~(
-                T.is_number_or_empty(F.col("lat"))
-                & T.is_number_or_empty(F.col("lon"))
-                & T.is_number_or_empty(F.col("value"))
-            ),
-            F.lit("bad_number"),
-        )
+        F.when(F.col("typed_location_id").isNull(), F.lit("bad_location_id"))
+        .when(F.col("typed_sensors_id").isNull(), F.lit("bad_sensors_id"))
+        .when(unread[0] | unread[1] | unread[2], F.lit("bad_number"))
     )
 
 
@@ -85,18 +82,18 @@ def type_archive_lines(lines: DataFrame) -> DataFrame:
     Typed columns: file_date, typed_location_id, typed_sensors_id, typed_datetime,
     typed_lat, typed_lon, typed_value.
     """
-    return lines.withColumns(
+    typed = computed_once(
+        lines,
         {
-            "reason": _reject_reason(),
-            "file_date": T.path_file_date(F.col("file_path")),
             "typed_location_id": T.parse_integer(F.col("location_id")),
             "typed_sensors_id": T.parse_integer(F.col("sensors_id")),
             "typed_datetime": T.parse_instant(F.col("datetime")),
             "typed_lat": T.parse_number(F.col("lat")),
             "typed_lon": T.parse_number(F.col("lon")),
             "typed_value": T.parse_number(F.col("value")),
-        }
+        },
     )
+    return typed.withColumns({"file_date": T.path_file_date(F.col("file_path")), "reason": _reject_reason()})
 
 
 def _accepted(typed: DataFrame) -> DataFrame:
@@ -131,6 +128,17 @@ def archive_row_rejects(lines: DataFrame) -> DataFrame:
     return type_archive_lines(lines).where(F.col("reason").isNotNull()).select(*TEXT_COLUMNS, "reason")
 
 
+def accepted_and_rejected(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every line in the raw readings schema, plus ``rejected``: its text and the reason, NULL if accepted.
+
+    Columns named in ``keep`` come first, unchanged.
+    """
+    typed = type_archive_lines(lines)
+    readings = [F.col(f"typed_{n}" if f"typed_{n}" in typed.columns else n).alias(n) for n in schemas.RAW_MEASUREMENT_COLUMNS]
+    rejected = F.when(F.col("reason").isNotNull(), F.struct(*TEXT_COLUMNS, "reason"))
+    return typed.select(*keep, *readings, rejected.alias("rejected"))
+
+
 def restrict_to_known_stations(lines: DataFrame, station_ids: DataFrame) -> DataFrame:
     """Lines of files whose path names a known station (a semi-join on the path's id)."""
     ids = station_ids.select(F.col("location_id").alias("known_id"))

@@ -20,11 +20,10 @@ def latest_records(responses: DataFrame) -> DataFrame:
     Columns: poll_id, location_id (the polled station), polled_at, position
     (0-based index in results) and record (VARIANT).
     """
-    body = J.parse(F.col("body"))
-    results = F.try_variant_get(body, "$.results", "array<variant>")
-    parsed = responses.where(F.col("status") == OK_STATUS).select(
-        "poll_id", "location_id", "polled_at", F.when(J.is_object(body), results).alias("results")
-    )
+    bodies = J.with_parsed(responses.where(F.col("status") == OK_STATUS), F.col("body"), "_document")
+    # A list has no field of that name, so only an object can give results.
+    results = F.try_variant_get("_document", "$.results", "array<variant>")
+    parsed = bodies.select("poll_id", "location_id", "polled_at", results.alias("results"))
     return (
         parsed.select("poll_id", "location_id", "polled_at", F.posexplode("results").alias("position", "record"))
         .where(J.is_object(F.col("record")))

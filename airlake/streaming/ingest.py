@@ -116,7 +116,7 @@ def start_ingest(
 
 
 def run_batches(run: IngestRun, batches: int) -> None:
-    """Let a triggered session commit at least ``batches`` batches, then stop it.
+    """Let a session commit at least ``batches`` batches, then stop it; it ends sooner if the topic does.
 
     Stopping may interrupt a batch in flight; its files are not committed and
     the next session on the checkpoint redoes it.
@@ -161,9 +161,8 @@ def ingest_topic(
 ) -> IngestRun:
     """One ingest session over ``messages`` (a streaming frame of topic records).
 
-    Without ``stop_after_batches`` the session drains what is available and
-    ends; with it, the session runs triggered batches and is stopped after
-    that many committed batches, wherever the next batch stands.
+    The session drains what is available and ends. With ``stop_after_batches`` it
+    is stopped after that many committed batches, wherever the next batch stands.
     """
     run = start_ingest(
         messages,
@@ -171,8 +170,6 @@ def ingest_topic(
         tables.rejects_path,
         tables.checkpoint,
         consumed_at,
-        drain=stop_after_batches is None,
-        processing_time="0 seconds",
     )
     if stop_after_batches is None:
         run.await_termination()
@@ -191,11 +188,12 @@ def resume_ingest(
 ) -> DataFrame:
     """Ingest a file-backed topic in two sessions on one checkpoint and return the stream table.
 
-    The first session is stopped after ``first_session_batches`` batches; the
-    second resumes from the committed progress and drains the rest.
+    The first session takes ``files_per_trigger`` files a batch and is stopped after
+    ``first_session_batches`` of them; the second resumes from the committed progress and
+    drains the rest at once. A topic without files gives an empty table.
     """
     first = read_message_stream(spark, "parquet", topic_path, max_per_trigger=files_per_trigger)
     ingest_topic(spark, first, tables, consumed_at, stop_after_batches=first_session_batches)
-    second = read_message_stream(spark, "parquet", topic_path, max_per_trigger=files_per_trigger)
+    second = read_message_stream(spark, "parquet", topic_path)
     ingest_topic(spark, second, tables, consumed_at)
     return read_stream_table(spark, tables.table_path)

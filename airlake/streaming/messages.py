@@ -8,12 +8,14 @@ aggregates except ``dedupe_stream_readings`` (batch, whole history) and
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake import schemas
 from airlake.functions import json as J
+from airlake.functions.once import computed_once
 
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
@@ -91,25 +93,19 @@ def to_messages(records: DataFrame, produced_at: Column | None = None) -> DataFr
     )
 
 
-def _reject_reason(value: Column) -> Column:
-    text = value.cast("string")
-    doc = J.parse(text)
-    return (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(doc.isNull(), F.lit("invalid_json"))
-        .when(~J.is_object(doc), F.lit("not_object"))
-    )
-
-
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Adds ``reason`` (NULL for a decodable message) and ``payload`` (the VARIANT object)."""
-    return messages.withColumns(
-        {
-            "reason": _reject_reason(F.col("value")),
-            "payload": F.when(F.is_valid_utf8(F.col("value").cast("string")), J.parse(F.col("value").cast("string"))),
-        }
+    """Adds ``payload`` (the VARIANT of the message, parsed once) and ``reason`` (NULL for a decodable message)."""
+    text = F.col("value").cast("string")
+    parsed = J.with_parsed(messages, F.when(F.is_valid_utf8(text), text), "payload")
+    # Valid JSON is an object exactly if it begins like one.
+    begins_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    reason = (
+        F.when(F.col("value").isNull(), F.lit("null_value"))
+        .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
+        .when(F.col("payload").isNull(), F.lit("invalid_json"))
+        .when(~begins_object, F.lit("not_object"))
     )
+    return parsed.withColumn("reason", reason)
 
 
 def decoded_payloads(messages: DataFrame) -> DataFrame:
@@ -131,28 +127,37 @@ def message_rejects(messages: DataFrame) -> DataFrame:
     )
 
 
-def flat_reading(payload: Column, consumed_at: Column) -> list[Column]:
-    """Stream table columns read from a decoded message object."""
-    own = J.field(payload, "$.location_id")
+# Message fields that stream columns are read from.
+FIELDS = {
+    "_station": "$.location_id",
+    "_listed_station": "$.locationsId",
+    "_sensor": "$.sensorsId",
+    "_value": "$.value",
+    "_time": "$.datetime",
+    "_place": "$.coordinates",
+    "_produced": "$.produced_at",
+}
+
+
+def _flat_readings(decoded: DataFrame, keep: Sequence[str], consumed_at: Column) -> DataFrame:
+    """The columns ``keep`` and the stream table columns of decoded messages."""
+    fields = computed_once(decoded, {name: J.field(F.col("payload"), path) for name, path in FIELDS.items()})
+    own, when, place = F.col("_station"), F.col("_time"), F.col("_place")
     # Only a location_id that is absent, null or 0 gives way; one of another type reads as NULL.
     no_own = own.isNull() | J.is_null_value(own) | F.coalesce(J.as_double(own) == 0, F.lit(False))
-    when_dt = J.field(payload, "$.datetime")
-    coords = J.field(payload, "$.coordinates")
-    dt_object = J.is_object(when_dt)
-    coords_object = J.is_object(coords)
-    return [
-        F.when(no_own, J.as_long(J.field(payload, "$.locationsId"))).otherwise(J.as_long(own)).alias("location_id"),
-        J.as_long(J.field(payload, "$.sensorsId")).alias("sensors_id"),
-        J.as_double(J.field(payload, "$.value")).alias("value"),
-        F.when(dt_object, J.as_instant(J.field(when_dt, "$.utc")))
-        .otherwise(J.as_instant(when_dt))
-        .alias("datetime_utc"),
-        F.when(dt_object, J.as_string(J.field(when_dt, "$.local"))).alias("datetime_local"),
-        F.when(coords_object, J.as_double(J.field(coords, "$.latitude"))).alias("latitude"),
-        F.when(coords_object, J.as_double(J.field(coords, "$.longitude"))).alias("longitude"),
-        J.as_instant(J.field(payload, "$.produced_at")).alias("produced_at"),
+    timed, placed = J.is_object(when), J.is_object(place)
+    return fields.select(
+        *keep,
+        F.when(no_own, J.as_long(F.col("_listed_station"))).otherwise(J.as_long(own)).alias("location_id"),
+        J.as_long(F.col("_sensor")).alias("sensors_id"),
+        J.as_double(F.col("_value")).alias("value"),
+        J.as_instant(F.when(timed, J.field(when, "$.utc")).otherwise(when)).alias("datetime_utc"),
+        F.when(timed, J.as_string(J.field(when, "$.local"))).alias("datetime_local"),
+        F.when(placed, J.as_double(J.field(place, "$.latitude"))).alias("latitude"),
+        F.when(placed, J.as_double(J.field(place, "$.longitude"))).alias("longitude"),
+        J.as_instant(F.col("_produced")).alias("produced_at"),
         consumed_at.cast("timestamp").alias("consumed_at"),
-    ]
+    )
 
 
 def consumed_at_column(consumed_at: dt.datetime | str | None) -> Column:
@@ -161,12 +166,23 @@ def consumed_at_column(consumed_at: dt.datetime | str | None) -> Column:
 
 def flatten_messages(decoded: DataFrame, consumed_at: dt.datetime | str | None = None) -> DataFrame:
     """partition, offset and the stream table columns of each decoded message."""
-    return decoded.select("partition", "offset", *flat_reading(F.col("payload"), consumed_at_column(consumed_at)))
+    return _flat_readings(decoded, ("partition", "offset"), consumed_at_column(consumed_at))
 
 
 def stream_readings(messages: DataFrame, consumed_at: dt.datetime | str | None = None) -> DataFrame:
     """Topic messages -> stream table rows (undecodable messages give nothing)."""
-    return decoded_payloads(messages).select(*flat_reading(F.col("payload"), consumed_at_column(consumed_at)))
+    return _flat_readings(decoded_payloads(messages), (), consumed_at_column(consumed_at))
+
+
+def classified_readings(messages: DataFrame, consumed_at: dt.datetime | str | None = None) -> DataFrame:
+    """Every message with its stream table columns, or with the ``reason`` why it has none.
+
+    Also ``partition``, ``offset`` and, for a rejected message, its value as ``raw``.
+    """
+    raw = F.when(F.col("reason").isNotNull(), F.col("value")).alias("raw")
+    # The value gives way to the reading's value, so it is put under its new name first.
+    classified = classify_messages(messages).select("partition", "offset", "reason", "payload", raw)
+    return _flat_readings(classified, ("partition", "offset", "reason", "raw"), consumed_at_column(consumed_at))
 
 
 READING_KEYS = ("location_id", "sensors_id", "datetime_utc")
