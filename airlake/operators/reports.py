@@ -9,12 +9,13 @@ one report reach another through a semi-join on a k-row side.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from airlake.functions.numeric import percent, round_half_up
+from airlake.functions.numeric import percent, ratio, round_half_up
 
 PM25 = "pm25"
 
@@ -86,8 +87,8 @@ def pollution_hotspots(fact: DataFrame, parameter: str = PM25) -> DataFrame:
     )
 
 
-def worst_cities(fact: DataFrame, k: int = 10, parameter: str = PM25) -> DataFrame:
-    """The k cities with the highest period mean (ties by city), ranked from 1."""
+def ranked_cities(fact: DataFrame, k: int = 10, parameter: str = PM25) -> DataFrame:
+    """The k cities with the highest period mean (ties by city): rank from 1, unrounded mean, days observed."""
     # The daily values have two decimals; summed as such, equal means are equal in any order.
     mean = F.sum(F.col("city_avg_value").cast("decimal(20,2)")).cast("double") / F.count("city_avg_value")
     per_city = (
@@ -99,7 +100,13 @@ def worst_cities(fact: DataFrame, k: int = 10, parameter: str = PM25) -> DataFra
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("mean_raw"), F.asc("city"))).cast("int")
     )
-    return ranked.select("rank", "city", round_half_up(F.col("mean_raw"), 2).alias("mean_pm25"), "days_observed")
+    return ranked.select("rank", "city", "mean_raw", "days_observed")
+
+
+def worst_cities(fact: DataFrame, k: int = 10, parameter: str = PM25) -> DataFrame:
+    """The k cities with the highest period mean (ties by city), ranked from 1."""
+    mean = round_half_up(F.col("mean_raw"), 2).alias("mean_pm25")
+    return ranked_cities(fact, k, parameter).select("rank", "city", mean, "days_observed")
 
 
 def top_city_trends(fact: DataFrame, k: int = 10, parameter: str = PM25) -> DataFrame:
@@ -139,31 +146,79 @@ def tier_distribution(dim: DataFrame) -> DataFrame:
     return dim.groupBy("reliability_tier").agg(F.count(F.lit(1)).alias("station_count"))
 
 
-def compare_cities(fact: DataFrame, parameter: str = PM25) -> DataFrame:
-    """Daily values of the two cities with the most rows, side by side; gaps are NULL."""
-    rows = filter_period(fact, parameter)
-    pair = (
-        rows.groupBy("city")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("city"))
-        .limit(2)
-        .withColumn("slot", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("city"))))
-    )
-    picked = rows.join(F.broadcast(pair.select("city", "slot")), "city")
-    daily = picked.groupBy("measurement_date").agg(
-        F.max(F.when(F.col("slot") == 1, F.col("city_avg_value"))).alias("first_value"),
-        F.max(F.when(F.col("slot") == 2, F.col("city_avg_value"))).alias("second_value"),
+def busiest_cities(fact: DataFrame, parameter: str = PM25) -> list[str]:
+    """The two cities with the most rows (ties by city); fewer if there are not two."""
+    rows = filter_period(fact, parameter).groupBy("city").agg(F.count(F.lit(1)).alias("n"))
+    return [r["city"] for r in rows.orderBy(F.desc("n"), F.asc("city")).limit(2).collect()]
+
+
+def compare_cities(fact: DataFrame, first: str | None, second: str | None, parameter: str = PM25) -> DataFrame:
+    """Daily values of two cities side by side; a day that one of them misses gives it NULL."""
+    values = [F.max(F.when(F.col("city") == name, F.col("city_avg_value"))) for name in (first, second)]
+    rows = filter_period(fact, parameter).where(F.col("city").isin([c for c in (first, second) if c is not None]))
+    return rows.groupBy("measurement_date").agg(values[0].alias("first_value"), values[1].alias("second_value")).select(
+        "measurement_date",
+        F.lit(first).cast("string").alias("first_city"),
+        "first_value",
+        F.lit(second).cast("string").alias("second_city"),
+        "second_value",
     )
-    names = pair.agg(
-        F.max(F.when(F.col("slot") == 1, F.col("city"))).alias("first_city"),
-        F.max(F.when(F.col("slot") == 2, F.col("city"))).alias("second_city"),
-    ).withColumn("_one", F.lit(1))
-    # names is a single row; attach it to every day through a broadcast equi-join.
-    return daily.withColumn("_one", F.lit(1)).join(F.broadcast(names), "_one").select(
-        "measurement_date", "first_city", "first_value", "second_city", "second_value"
+
+
+def _tile(rows: DataFrame, tile: str, measures: dict[str, Column]) -> DataFrame:
+    """One row per measure of each row; rows may name a city and a date."""
+    named = [F.struct(F.lit(name).alias("measure"), value.cast("double").alias("value")) for name, value in measures.items()]
+    given = [
+        (F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c)
+        for c, kind in (("city", "string"), ("measurement_date", "date"))
+    ]
+    return rows.select(*given, F.inline(F.array(*named))).select(
+        F.lit(tile).alias("tile"), "measure", "city", "measurement_date", "value"
     )
 
 
+def dashboard(
+    fact: DataFrame,
+    dim: DataFrame,
+    cities: tuple[str | None, str | None],
+    parameter: str = PM25,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+    k: int = 10,
+) -> DataFrame:
+    """Every figure of every tile for one parameter and date range, unrounded, one row each.
+
+    Tiles: ``kpi`` (stations, cities, exceedance rate), ``map`` (position and mean per city), ``worst`` (mean and
+    rank of the k worst cities), ``trend`` (their daily values) and ``compare`` (daily values of the two
+    ``cities``; on a date that only one has, the other's is NULL). The station count covers all dates.
+    """
+    rows = filter_period(fact, parameter, start, end)
+    exceeding = ratio(F.count_if("exceeds_who_guideline"), F.count(F.lit(1))) * 100
+    worst = ranked_cities(rows, k, parameter)
+    pair = compare_cities(rows, *cities, parameter)
+    daily = {"mean": F.col("city_avg_value")}
+    tiles = [
+        _tile(dim.agg(F.count(F.lit(1)).alias("n")), "kpi", {"stations": F.col("n")}),
+        _tile(
+            rows.agg(F.count_distinct("city").alias("n"), exceeding.alias("rate")),
+            "kpi",
+            {"cities": F.col("n"), "exceedance_rate_pct": F.col("rate")},
+        ),
+        _tile(
+            rows.groupBy("city").agg(F.avg("city_latitude").alias("y"), F.avg("city_longitude").alias("x"), F.avg("city_avg_value").alias("v")),
+            "map",
+            {"latitude": F.col("y"), "longitude": F.col("x"), "mean": F.col("v")},
+        ),
+        _tile(worst, "worst", {"mean": F.col("mean_raw"), "rank": F.col("rank")}),
+        _tile(rows.join(F.broadcast(worst.select("city")), "city", "left_semi"), "trend", daily),
+    ]
+    # The same city named twice has one series.
+    for side in ("first", "second")[: 1 if cities[0] == cities[1] else 2]:
+        series = pair.select(F.col(f"{side}_city").alias("city"), "measurement_date", F.col(f"{side}_value").alias("city_avg_value"))
+        tiles.append(_tile(series.where("city is not null"), "compare", daily))
+    return reduce(DataFrame.unionByName, tiles)
+
+
 def category_breakdown(fact: DataFrame, parameter: str = PM25) -> DataFrame:
     """City-days per city and health category."""
     return filter_period(fact, parameter).groupBy("city", "aqi_category").agg(F.count(F.lit(1)).alias("city_days"))

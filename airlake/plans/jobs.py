@@ -423,7 +423,19 @@ def tier_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def compare_cities(spark: SparkSession, root: str) -> DataFrame:
     """Daily PM2.5 of the two cities with the most data, side by side."""
-    return reports.compare_cities(_fact(_landing(spark, root)))
+    land = _landing(spark, root)
+    fact = Warehouse.create(spark).overwrite(batch.FCT_CITY_DAILY_AQI, _fact(land), schemas.FCT_CITY_DAILY_AQI)
+    return reports.compare_cities(fact, *(reports.busiest_cities(fact) + [None, None])[:2])
+
+
+def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """All dashboard figures on PM2.5 from 2025-11-10 to 2025-11-20, comparing the first and last city by name."""
+    wh = Warehouse.create(spark)
+    fact, dim = _marts(spark, root)
+    fact = wh.overwrite(batch.FCT_CITY_DAILY_AQI, fact, schemas.FCT_CITY_DAILY_AQI)
+    names = reports.filter_period(fact, "pm25", PERIOD_START, PERIOD_END).where("city <> ''")
+    first, last = names.agg(F.min("city"), F.max("city")).first()
+    return reports.dashboard(fact, dim, (first, last), "pm25", PERIOD_START, PERIOD_END)
 
 
 def pollution_episodes(spark: SparkSession, root: str) -> DataFrame:

@@ -106,6 +106,9 @@ class Warehouse:
             out.write.insertInto(self.name(table), overwrite=False)
         else:
             raise ValueError(f"unknown insert mode {mode!r}")
+        if df.sparkSession is not self.spark:
+            # A stream's batches come with a session of their own; this one still lists the old files.
+            self.spark.catalog.refreshTable(self.name(table))
 
     def drop_partitions(self, table: str, column: str, values: Iterable[dt.date]) -> None:
         """Drop date partitions; Spark removes their data."""
