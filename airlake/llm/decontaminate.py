@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from airlake.llm.spans import covered_length
-from airlake.llm.storage import saved
+from airlake.llm.storage import numbered, saved
 
-# Benchmark windows up to which their hashes travel with the plan, about 1 MB. More are joined by shuffle.
-MOST_IN_PLAN = 50_000
+# Hashes of benchmark windows that a task holds at a time, some 100 MB.
+HASHES_AT_ONCE = 2_000_000
+# The column that tells rows apart.
+ROW = "_row"
 
 
 def normal_words(text: Column) -> Column:
@@ -33,71 +36,56 @@ def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
     return grams.select(F.array_join(gram, " ").alias("gram"), "length", hashed.alias("hash"), "item_id").distinct()
 
 
-def _place(start: Column, length: int) -> Column:
-    return F.struct(start.alias("start"), (start + length).alias("end"))
-
-
-def _starts(length: int) -> Column:
-    """All places in ``hashes`` where a window of that length starts."""
+def _windows(length: int) -> Column:
+    """Start, end and hash of all windows of that length in ``hashes``."""
     last = F.size("hashes") - length
-    return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
-
-
-def _scan(length: int, wanted: list[int]) -> Column:
-    """The places of a document's windows whose hash is one of ``wanted``."""
-    found = F.filter(_starts(length), lambda at: F.xxhash64(_window("hashes", at, length)).isin(wanted))
-    return F.transform(found, lambda at: _place(at, length))
-
+    starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
+    return F.transform(
+        starts,
+        lambda at: F.struct(at.alias("start"), (at + length).alias("end"), F.xxhash64(_window("hashes", at, length)).alias("hash")),
+    )
 
-def _join_places(docs: DataFrame, grams: DataFrame, lengths: list[int]) -> DataFrame:
-    """The same places by a join on the hashes, for benchmarks of any size."""
 
-    def hashed(length: int) -> Column:
-        return F.transform(
-            _starts(length),
-            lambda at: F.struct(_place(at, length).alias("place"), F.xxhash64(_window("hashes", at, length)).alias("hash")),
-        )
+def _scan(docs: DataFrame, wanted: DataFrame, lengths: list[int]) -> DataFrame:
+    """The windows of each document whose hash is wanted, with their text, and one row without a window.
 
-    windows = F.concat(*map(hashed, lengths))
-    each = docs.select("doc_id", F.explode(windows).alias("w")).select("doc_id", "w.place", "w.hash")
-    met = each.join(grams.select("hash").distinct(), "hash", "left_semi").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
-    nothing = F.array().cast("array<struct<start:int,end:int>>")
-    return docs.join(met, "doc_id", "left").select("doc_id", "words", F.coalesce("places", nothing).alias("places"))
+    Every task holds the wanted hashes; a document's other windows end where they are made.
+    """
+    none = F.struct(F.lit(-1).alias("start"), F.lit(-1).alias("end"), F.lit(None).cast("long").alias("hash"))
+    each = docs.select(ROW, "doc_id", "words", F.explode(F.concat(F.array(none), *map(_windows, lengths))).alias("w"))
+    met = each.join(F.broadcast(wanted.withColumn("met", F.lit(True))), F.col("w.hash") == F.col("wanted"), "left")
+    text = F.when(F.col("met"), F.array_join(F.slice("words", F.col("w.start") + 1, F.col("w.end") - F.col("w.start")), " "))
+    return met.where(F.col("met") | (F.col("w.start") < 0)).select(
+        ROW, "doc_id", F.size("words").cast("long").alias("n_words"), "w.start", "w.end", text.alias("gram")
+    )
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """Which words of each document lie in a benchmark passage of ``size`` words, and of which items.
 
     Returns ``doc_id``, ``n_words``, ``n_hit``, ``items`` (sorted item ids as text) and
-    ``contaminated``. Null texts have no words. An item without an id still marks words but
-    is not listed. An empty benchmark marks nothing.
+    ``contaminated`` for each row, also where ids repeat or are missing. Null texts have no words. An item
+    without an id still marks words but is not listed. An empty benchmark marks nothing.
 
     The hashes of all benchmark windows form a set that every task searches while it scans
-    document windows; found windows are then compared word by word.
+    document windows; found windows are then compared word by word. A set too large to hold at
+    once is searched in several scans, each for its share of the hashes.
     """
     grams = saved(benchmark_windows(benchmark, size))
     lengths = sorted(r["length"] for r in grams.select("length").distinct().collect())
-    docs = docs.select("doc_id", normal_words(F.col("text")).alias("words"))
-    docs = docs.select("doc_id", "words", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    if grams.select("hash").distinct().count() <= MOST_IN_PLAN:
-        hashes = {n: [r["hash"] for r in grams.where(F.col("length") == n).select("hash").distinct().collect()] for n in lengths}
-        found = [_scan(n, hashes[n]) for n in lengths]
-        places = F.concat(*found) if found else F.array().cast("array<struct<start:int,end:int>>")
-        hits = docs.select("doc_id", "words", places.alias("places"))
-    else:
-        hits = _join_places(docs, grams, lengths)
-    found = F.transform(
-        "places",
-        lambda p: F.struct(p["start"], p["end"], F.array_join(F.slice("words", p["start"] + 1, p["end"] - p["start"]), " ").alias("gram")),
-    )
-    rows = hits.select("doc_id", F.size("words").cast("long").alias("n_words"), found.alias("found"))
-    rows = rows.select("doc_id", "n_words", F.explode_outer("found").alias("hit")).select("doc_id", "n_words", "hit.*")
-    items = grams.groupBy("gram").agg(F.collect_set(F.col("item_id").cast("string")).alias("items"))
+    docs = numbered(docs.select("doc_id", "text"), ROW).select(ROW, "doc_id", normal_words(F.col("text")).alias("words"))
+    docs = docs.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    wanted = saved(grams.select(F.col("hash").alias("wanted")).distinct())
+    scans = max(1, -(-wanted.count() // HASHES_AT_ONCE))
+    share = F.pmod("wanted", F.lit(scans))
+    rows = reduce(DataFrame.union, [_scan(docs, wanted.where(share == k), lengths) for k in range(scans)])
+    # Stored, so that Spark knows its size and spares the found windows a shuffle if it is small.
+    items = saved(grams.groupBy("gram").agg(F.collect_set(F.col("item_id").cast("string")).alias("items")))
     matched = rows.join(items, "gram", "left")
     real = F.when(F.col("items").isNotNull(), F.struct("start", "end"))
-    result = matched.groupBy("doc_id").agg(
+    result = matched.groupBy(ROW, "doc_id").agg(
         F.max("n_words").alias("n_words"),
         covered_length(F.collect_set(real)).alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
-    return result.withColumn("contaminated", F.col("n_hit") > 0)
+    return result.drop(ROW).withColumn("contaminated", F.col("n_hit") > 0)

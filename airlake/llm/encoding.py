@@ -31,6 +31,7 @@ _STOPS = ".,;:!?"
 # Byte-level tokenizers write each byte as a letter: printable Latin-1 as it is, the rest from U+0100 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_LETTERS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512)))
+_SPACE_LETTER = chr(_BYTE_LETTERS[ord(" ")])
 
 # About 170 bytes each; the cache starts afresh when it is full.
 CACHED_WORDS = 1_500_000
@@ -75,11 +76,16 @@ class TextEncoder:
         gc.freeze()  # a million cached words have no cycles: spare the collector walking them
 
     def _pieces(self, unit: str) -> list[str]:
+        plain = unit.isascii()
         if self._normalizer:
-            unit = unit.lower() if unit.isascii() else self._normalizer.normalize_str(unit)
+            unit = unit.lower() if plain else self._normalizer.normalize_str(unit)
+        if plain and unit.isalpha():
+            return [unit]
         word = unit.rstrip(_STOPS)
         if word.lstrip(" ").isalpha():
             parts = [word, unit[len(word) :]] if len(word) < len(unit) else [unit]
+            if plain:
+                return [x.replace(" ", _SPACE_LETTER) for x in parts]
             return [x.encode().decode("latin-1").translate(_BYTE_LETTERS) for x in parts]
         return [x for x, _ in self._cut(unit)]
 

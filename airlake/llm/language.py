@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ HIDDEN = 8
 # Labelled documents per language, at most, that the network learns from, and characters of each.
 PER_LANGUAGE, EXCERPT = 1000, 400
 STEPS, BATCH = 240, 192
-_LETTER = re.compile(r"[^\W\d_]")
 # Windows read side by side: large enough to spare calls, small enough for the cache.
 _ABREAST = 4096
 
@@ -215,7 +213,7 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             texts = [t or "" for t in batch["text"].to_pylist()]
-            known = [i for i, t in enumerate(texts) if network and _LETTER.search(t)]
+            known = [i for i, t in enumerate(texts) if network and any(map(str.isalpha, t))]
             langs, scores, shares = [UNKNOWN] * len(texts), [0.0] * len(texts), [0.0] * len(texts)
             if network and known:
                 means, votes = network.pool([texts[i].encode() for i in known])

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from airlake.llm.arrow import pieces
 from airlake.llm.graph import components
 from airlake.llm.idfilter import possibly_in
-from airlake.llm.storage import saved
+from airlake.llm.storage import by_row, saved
 from airlake.llm.words import Hashes, mix, shingles
 
 # Smallest shingle hashes kept of each document.
@@ -162,7 +162,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it is
     linked with, directly or through others) and ``kept`` (it is that smallest one).
-    Null and empty texts have no shingles and no links; a null id is kept by itself.
+    Null and empty texts have no shingles and no links. Of documents that share an id, or have
+    none, one counts as the first; those without an id come last and may belong to a null one.
 
     Copies with the same set are one vertex. Vertices that share a run of sketch values
     meet in an inverted list; each is compared with the list's first member. Those
@@ -171,6 +172,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     if percent < 80:
         raise ValueError("the keys of the inverted lists are made for similarities of 80 % or more")
+    return by_row(docs, lambda rows: _groups(rows, words, percent), ("doc_id", "component_id"))
+
+
+def _groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     sketched = saved(sketch_documents(docs, words))
     prints = ["n_shingles", "print_a", "print_b"]
     classes = sketched.where("n_shingles > 0").groupBy(*prints).agg(F.min("doc_id").alias("id"))

@@ -16,8 +16,6 @@ from airlake.llm.storage import saved
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # Pieces packed together by one task; each such group leaves less than one sequence unfilled on average.
 GROUP = 50_000
-# The local search ends after so many sequences in a row that could not be emptied.
-PATIENCE = 64
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
@@ -68,76 +66,103 @@ def best_fit(lengths: list[int], size: int) -> list[list[int]]:
     return bins
 
 
-def empty_bins(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
-    """Local search: empty the emptiest sequences into the room of the others.
+class _Offers:
+    """What underfull sequences can give: single pieces and pairs of pieces, found by their length.
 
-    One or two pieces of the emptiest sequence move to a fuller one, or change
-    places with a shorter piece there. Each step fills a fuller sequence further,
-    so the sum of squared fills grows, until the emptiest one is empty or stuck.
+    A pair is offered by the lengths of its pieces; equal pieces count once, so a sequence of many short
+    ones stays cheap to list.
     """
-    least = -(-sum(lengths) // size)
+
+    def __init__(self, size: int) -> None:
+        self.by_length: tuple[list[dict[int, tuple[int, ...]]], ...] = tuple([{} for _ in range(size + 1)] for _ in range(2))
+        self.lengths = [0, 0]  # bit n is set if a single piece, or a pair, of length n is offered
+
+    def change(self, b: int, members: list[int], lengths: list[int], add: bool) -> None:
+        """List what sequence ``b`` offers, or take it off the list."""
+        distinct = {lengths[i]: i for i in members}
+        twice = {lengths[i]: (i, distinct[lengths[i]]) for i in members if distinct[lengths[i]] != i}
+        own = list(distinct.items())
+        pairs = [(m + n, (i, j)) for k, (m, i) in enumerate(own) for n, j in own[k + 1 :]]
+        pairs += [(2 * n, pair) for n, pair in twice.items()]
+        for kind, offers in enumerate(([(n, (i,)) for n, i in own], pairs)):
+            table = self.by_length[kind]
+            for n, pieces_given in offers:
+                if n >= len(table):
+                    continue
+                if add:
+                    table[n][b] = pieces_given
+                    self.lengths[kind] |= 1 << n
+                elif table[n].pop(b, None) and not table[n]:
+                    self.lengths[kind] &= ~(1 << n)
+
+    def longest(self, most: int, kind: int) -> int:
+        """The greatest length up to ``most`` on offer by a single piece (kind 0) or a pair (1); -1 if none."""
+        return (self.lengths[kind] & ((1 << (most + 1)) - 1)).bit_length() - 1
+
+
+def fewer_bins(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
+    """Exchange pieces between sequences for as long as that empties some."""
+    while len(better := exchange_pieces(bins, lengths, size)) < len(bins):
+        bins = better
+    return bins
+
+
+def exchange_pieces(bins: list[list[int]], lengths: list[int], size: int) -> list[list[int]]:
+    """Fill the fuller sequences from the emptier ones, until some of these are empty.
+
+    The fullest sequence with room takes one or two pieces of another, and gives none, one or two for
+    them, whatever fills it most. Its fill was the greater one and grows, so the sum of squared fills
+    grows with each exchange. When nothing adds to it, the next fullest has its turn.
+    """
+    bins = [list(b) for b in bins]
     fill = [sum(lengths[i] for i in b) for b in bins]
-    order = sorted((f, b) for b, f in enumerate(fill) if f < size)
-    left, stuck = len(bins), 0
-    # For each other underfull sequence and each piece in it (or none): what fits once that piece is out.
-    fits: list[dict[tuple[int, int], None]] = [{} for _ in range(size + 1)]
-
-    def enter(b: int, out: bool = False) -> None:
-        for i in (-1, *bins[b]):
-            room = size - fill[b] + (lengths[i] if i >= 0 else 0)
-            if out:
-                fits[room].pop((b, i), None)
-            elif fill[b] < size:
-                fits[room][b, i] = None
-
-    for _, b in order:
-        enter(b)
-    for _, b in order:
-        if left <= least or stuck >= PATIENCE:
-            break
-        enter(b, out=True)
-        while bins[b]:
-            step = _exchange(bins[b], fits, lengths, fill, fill[b], size)
-            if step is None:
-                break
-            given, (a, taken) = step
-            enter(a, out=True)
-            for i in given:
-                bins[b].remove(i)
-                bins[a].append(i)
-            if taken >= 0:
-                bins[a].remove(taken)
-                bins[b].append(taken)
-            moved = sum(lengths[i] for i in given) - (lengths[taken] if taken >= 0 else 0)
-            fill[a] += moved
-            fill[b] -= moved
-            enter(a)
-        left, stuck = (left, stuck + 1) if bins[b] else (left - 1, 0)
+    offers, by_fill = _Offers(size), [[] for _ in range(size)]
+    for b, f in enumerate(fill):
+        if f < size:
+            offers.change(b, bins[b], lengths, add=True)
+            by_fill[f].append(b)
+    for level in range(size - 1, 0, -1):
+        while by_fill[level]:
+            a = by_fill[level].pop()
+            if fill[a] != level:
+                continue  # it gave pieces away since, and stands at a lower level too
+            offers.change(a, bins[a], lengths, add=False)
+            while fill[a] < size:
+                step = _best_exchange(bins[a], lengths, size - fill[a], offers)
+                if step is None:
+                    break
+                given, b, taken = step
+                offers.change(b, bins[b], lengths, add=False)
+                for source, target, moved in ((a, b, given), (b, a, taken)):
+                    for i in moved:
+                        bins[source].remove(i)
+                        bins[target].append(i)
+                gain = sum(lengths[i] for i in taken) - sum(lengths[i] for i in given)
+                fill[a] += gain
+                fill[b] -= gain
+                offers.change(b, bins[b], lengths, add=True)
+                by_fill[fill[b]].append(b)
     return [b for b in bins if b]
 
 
-def _exchange(
-    own: list[int], fits: list[dict[tuple[int, int], None]], lengths: list[int], fill: list[int], level: int, size: int
-) -> tuple[tuple[int, ...], tuple[int, int]] | None:
-    """The pieces to give and the place to put them that leave least room, if any raises squared fill."""
-    by_length = {lengths[i]: i for i in own}
-    singles = [(i,) for i in by_length.values()]
-    pairs = [(i, j) for k, i in enumerate(own) for j in own[k + 1 :]] if len(own) <= 16 else []
-    best = None
-    for given in singles + pairs:
-        n = sum(lengths[i] for i in given)
-        for room in range(n, min(size, n + (best[0] if best else size)) + 1):
-            place = next(
-                ((a, i) for a, i in fits[room] if (gain := n - (lengths[i] if i >= 0 else 0)) > 0 and fill[a] + gain > level),
-                None,
-            )
-            if place:
-                if best is None or room - n < best[0]:
-                    best = room - n, given, place
-                break
-        if best and best[0] == 0:
+def _best_exchange(own: list[int], lengths: list[int], room: int, offers: _Offers) -> tuple[tuple[int, ...], int, tuple[int, ...]] | None:
+    """The pieces to give, the sequence to deal with, and the pieces to take, so that most room is filled."""
+    distinct = {lengths[i]: i for i in own}
+    gives = [((), 0), *(((i,), n) for n, i in distinct.items())]
+    singles = list(distinct.items())
+    gives += [((i, j), m + n) for k, (m, i) in enumerate(singles) for n, j in singles[k + 1 :]]
+    gain, length, kind, given = 0, 0, 0, ()
+    for pieces_given, n in gives:
+        for k in (0, 1) if len(pieces_given) < 2 else (0,):
+            found = offers.longest(n + room, k)
+            if found - n > gain:
+                gain, length, kind, given = found - n, found, k, pieces_given
+        if gain == room:
             break
-    return best and best[1:]
+    if not gain:
+        return None
+    b, taken = next(iter(offers.by_length[kind][length].items()))
+    return given, b, taken
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int = 1024) -> DataFrame:
@@ -155,7 +180,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, size: int =
     def place(rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].tolist()
         sequence, offset = [0] * len(rows), [0] * len(rows)
-        for b, members in enumerate(empty_bins(best_fit(lengths, size), lengths, size)):
+        for b, members in enumerate(fewer_bins(best_fit(lengths, size), lengths, size)):
             at = 0
             for i in members:
                 sequence[i], offset[i] = b * groups + int(rows["_group"].iat[0]), at

@@ -84,7 +84,7 @@ def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Write a token file of all documents and read back where each lies in it."""
     path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
     tokenfile.write_tokens(documents(spark, root), path, tokenizer_path(WORD_LEVEL), END_ID)
-    return tokenfile.read_tokens(spark, path).drop("ids")
+    return tokenfile.read_tokens(spark, path, with_ids=False)
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
@@ -23,15 +24,38 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def _tells_apart(docs: DataFrame) -> bool:
+    """Whether ``doc_id`` is a whole number that no two rows share."""
+    own = F.col("doc_id").try_cast("long")
+    return docs.select(own.alias("id")).groupBy("id").count().where("id is null or count > 1").isEmpty()
+
+
+def by_row(docs: DataFrame, operate: Callable[[DataFrame], DataFrame], ids: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """What ``operate`` gives for the ids and texts of ``docs``, with rows that share an id, or have none, told apart.
+
+    Where there are such rows, it gets numbers for ids, and those in the columns ``ids`` of its
+    result are turned back into the ids they stand for. Numbers ascend by ``doc_id``, null ids last.
+    """
+    texts = docs.select("doc_id", "text")
+    if _tells_apart(texts):
+        return operate(texts.withColumn("doc_id", F.col("doc_id").try_cast("long")))
+    rows = numbered(texts, "_row")
+    result = operate(rows.select(F.col("_row").alias("doc_id"), "text"))
+    columns = result.columns
+    for name in ids:
+        own = rows.select(F.col("_row").alias(name), F.col("doc_id").alias("_id"))
+        result = result.join(own, name).drop(name).withColumnRenamed("_id", name)
+    return result.select(columns)
+
+
 def numbered(docs: DataFrame, number: str) -> DataFrame:
     """Add ``number``: a whole number that no other row has, ascending by ``doc_id``, null ids last.
 
     It is ``doc_id`` itself where that tells all rows apart. Otherwise the rows are stored with
     their numbers, so that every later read finds the same ones.
     """
-    own = F.col("doc_id").try_cast("long")
-    if docs.select(own.alias("id")).groupBy("id").count().where("id is null or count > 1").isEmpty():
-        return docs.withColumn(number, own)
+    if _tells_apart(docs):
+        return docs.withColumn(number, F.col("doc_id").try_cast("long"))
     # Rows with equal ids are dealt over several tasks by chance.
     order = [F.asc_nulls_last("doc_id"), F.asc("_chance")]
     dealt = docs.withColumn("_chance", F.rand(7)).repartitionByRange(*order).sortWithinPartitions(*order)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from airlake.llm.arrow import pieces
-from airlake.llm.storage import saved
+from airlake.llm.storage import by_row, saved
 from airlake.llm.words import Hashes, mix, window_hashes, word_hashes
 
 # Words of the k-mers that stand for nodes of the graph; a window is placed by its smallest one.
@@ -130,11 +130,16 @@ def covered(spans: list[dict[str, int]] | None, words: int, size: int) -> np.nda
 def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """Cut every word that lies in a ``size``-word passage starting in a document with a smaller id.
 
+    Of documents that share an id, and of those without one, which come last, one is taken as the earlier.
+
     Words are what ASCII white space parts. Adds ``n_words``, ``n_removed``, ``kept_sha256``
     (of the kept words joined by spaces) and ``kept_text`` (the text without the cut words and
-    the space after them) to ``doc_id``. Null and short texts stay as they are; documents with
-    the same id count as one source, so they never cut each other.
+    the space after them) to ``doc_id``. Null and short texts stay as they are.
     """
+    return by_row(docs, lambda rows: _cut_repeats(rows, size))
+
+
+def _cut_repeats(docs: DataFrame, size: int) -> DataFrame:
     spans = repeated_spans(docs, size).groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

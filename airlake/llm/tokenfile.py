@@ -27,11 +27,12 @@ from airlake.llm.arrow import pieces
 from airlake.llm.encoding import encoder, pack
 
 Ids = npt.NDArray[np.uint32]
+Places = npt.NDArray[np.int64]
 
 BLOCK = 256
 LANES = 8  # ids packed side by side, each lane 32 ids deep
 FITTING = 230  # of 256 differences, those the width is chosen for
-SEGMENT = 65_536  # ids after which a segment ends with the document it is in
+SEGMENT = 262_144  # ids after which a segment ends with the document it is in
 
 SCHEMA = (
     "part int, first long, n_ids long, doc_ids array<long>, lengths array<long>, block_starts array<int>, payload binary"
@@ -73,18 +74,28 @@ def encode_blocks(ids: Ids) -> tuple[bytes, list[int]]:
     low = blocks.min(axis=1)
     rest = blocks - low[:, None]
     widths = np.ceil(np.log2(np.partition(rest, FITTING - 1, axis=1)[:, FITTING - 1].astype(np.float64) + 1)).astype(int)
-    parts: list[bytes] = [b""] * len(blocks)
-    for width in np.unique(widths):
+    over = (rest.astype(np.uint64) >> widths[:, None].astype(np.uint64)).astype("<u4")
+    owner, places = np.nonzero(over)
+    exceptions = np.bincount(owner, minlength=len(blocks))
+    sizes = 8 + widths * LANES * 4 + 5 * exceptions
+    starts = np.cumsum(sizes) - sizes
+    out = np.empty(sizes.sum(), np.uint8)
+    head = np.column_stack([low.astype("<u4")[:, None].view(np.uint8), np.column_stack([widths, exceptions]).astype("<u2").view(np.uint8)])
+    out[starts[:, None] + np.arange(8)] = head
+    for width in np.unique(widths[widths > 0]):
         which = np.flatnonzero(widths == width)
-        values = rest[which]
-        over = (values.astype(np.uint64) >> np.uint64(width)).astype(np.uint32)
-        packed = _pack_bits(values & np.uint32(2 ** int(width) - 1), int(width)).astype("<u4")
-        for k, b in enumerate(which):
-            at = np.flatnonzero(over[k])
-            head = np.array([low[b]], "<u4").tobytes() + np.array([width, len(at)], "<u2").tobytes()
-            parts[b] = head + packed[k].tobytes() + at.astype(np.uint8).tobytes() + over[k, at].astype("<u4").tobytes()
-    starts = np.cumsum([0, *map(len, parts)])[:-1]
-    return b"".join(parts), starts.tolist()
+        packed = _pack_bits(rest[which] & np.uint32(2 ** int(width) - 1), int(width)).astype("<u4").view(np.uint8)
+        out[(starts[which] + 8)[:, None] + np.arange(packed.shape[1])] = packed
+    at, rank = _exceptions(starts, widths, exceptions)
+    out[at + rank] = places
+    out[(at + exceptions[owner] + 4 * rank)[:, None] + np.arange(4)] = over[owner, places][:, None].view(np.uint8)
+    return out.tobytes(), starts.tolist()
+
+
+def _exceptions(starts: Places, widths: Places, counts: Places) -> tuple[Places, Places]:
+    """For each exception of all blocks in order: where its block's list of places starts, and its rank in it."""
+    rank = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.repeat(starts + 8 + widths * LANES * 4, counts), rank
 
 
 def decode_blocks(payload: bytes, starts: list[int]) -> Ids:
@@ -100,10 +111,10 @@ def decode_blocks(payload: bytes, starts: list[int]) -> Ids:
         size = int(width) * LANES * 4
         words = raw[(at[which] + 8)[:, None] + np.arange(size)].view("<u4") if size else np.zeros((len(which), 0), "<u4")
         out[which] = _unpack_bits(words.astype(np.uint32), int(width))
-    for b in np.flatnonzero(exceptions):
-        n, place = int(exceptions[b]), int(at[b] + 8 + widths[b] * LANES * 4)
-        over = np.frombuffer(payload, "<u4", n, place + n).astype(np.uint64) << np.uint64(widths[b])
-        out[b, raw[place : place + n]] += over.astype(np.uint32)
+    first, rank = _exceptions(at, widths, exceptions)
+    owner = np.repeat(np.arange(len(at)), exceptions)
+    over = raw[(first + exceptions[owner] + 4 * rank)[:, None] + np.arange(4)].view("<u4")[:, 0]
+    out[owner, raw[first + rank]] += (over.astype(np.uint64) << widths[owner].astype(np.uint64)).astype(np.uint32)
     return (out + low[:, None]).reshape(-1)
 
 
@@ -145,10 +156,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     ordered.mapInArrow(write, SCHEMA).write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """Per document of a token file: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and the ids as ``ids`` (binary).
+def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """Per document of a token file: ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, if asked for, ``ids`` (binary).
 
-    ``start`` counts the ids of all documents before it. Unused columns cost nothing but ``payload``'s decoding.
+    ``start`` counts the ids of all documents before it. Without ``with_ids`` no ids leave the tasks.
     """
     file = spark.read.schema(SCHEMA).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -157,14 +168,16 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, 1):
             row = {k: v[0] for k, v in batch.to_pydict().items()}
-            ids = decode_blocks(row["payload"], row["block_starts"]).astype("<u4").tobytes()
+            ids = memoryview(decode_blocks(row["payload"], row["block_starts"]).astype("<u4", copy=False)).cast("B")
             ends = np.cumsum(row["lengths"])
             texts = [ids[4 * (e - n) : 4 * e] for e, n in zip(ends.tolist(), row["lengths"])]
             starts = row["base"] + row["first"] + ends - row["lengths"]
-            columns = [row["doc_ids"], starts, row["lengths"], [zlib.crc32(t) for t in texts], texts]
-            types = [pa.int64()] * 4 + [pa.binary()]
-            names = ["doc_id", "start", "n_tokens", "ids_crc32", "ids"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long, ids binary"
-    return file.join(parts, "part").mapInArrow(read, schema)
+            columns = [row["doc_ids"], starts, row["lengths"], [zlib.crc32(t) for t in texts]]
+            arrays = [pa.array(c, pa.int64()) for c in columns]
+            if with_ids:
+                arrays.append(pa.array([t.tobytes() for t in texts], pa.binary()))
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "start", "n_tokens", "ids_crc32", "ids"][: len(arrays)])
+
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids
+    # One row per write task goes to all readers, so that payloads stay where they are.
+    return file.join(F.broadcast(parts), "part").mapInArrow(read, schema)

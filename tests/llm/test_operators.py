@@ -76,9 +76,21 @@ def test_packing_covers_every_token_once(docs, rows):
     assert len(sequences) <= least + 1
 
 
-def test_local_search_empties_sequences():
+@pytest.mark.parametrize(("low", "high", "most"), [(260, 420, 7000), (300, 600, 9200), (5, 60, 1590)])
+def test_exchanges_need_fewer_sequences_than_best_fit(low, high, most):
+    draw = random.Random(1)
+    lengths = [draw.randint(low, high) for _ in range(20_000 if low > 5 else 50_000)]
+    first = packing.best_fit(lengths, 1024)
+    packed = packing.fewer_bins(first, lengths, 1024)
+    assert sorted(i for b in packed for i in b) == list(range(len(lengths)))
+    assert max(sum(lengths[i] for i in b) for b in packed) <= 1024
+    assert len(packed) < min(len(first), most)
+
+
+def test_each_exchange_fills_a_fuller_sequence():
     lengths = [60, 40, 50, 50, 30, 70, 20, 80]
-    packed = packing.empty_bins([[i] for i in range(8)], lengths, 100)
+    bins = [[i] for i in range(8)]
+    packed = packing.fewer_bins(bins, lengths, 100)
     assert len(packed) == 4 and sorted(i for b in packed for i in b) == list(range(8))
 
 
@@ -231,25 +243,73 @@ def test_near_duplicates(docs, rows, n, percent):
     assert by_id(neardup.near_duplicates(docs, n, percent), "n_shingles", "component_id", "kept") == expected
 
 
-@pytest.mark.parametrize("most_in_plan", [decontaminate.MOST_IN_PLAN, 0])
-def test_benchmark_passages(spark, docs, rows, monkeypatch, most_in_plan):
-    monkeypatch.setattr(decontaminate, "MOST_IN_PLAN", most_in_plan)
+PLAIN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+
+
+def plain_words(text: str | None) -> list[str]:
+    return PLAIN.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+
+
+def leaks_by_hand(texts: list[str | None], items: list[tuple]) -> list[tuple[int, list[str]]]:
+    windows = defaultdict(set)
+    for item, text in items:
+        w = plain_words(text)
+        for i in range(max(1, len(w) - 9) if w else 0):
+            windows[tuple(w[i : i + 10])].add(item)
+    lengths, out = {len(w) for w in windows}, []
+    for text in texts:
+        w, hit, found = plain_words(text), set(), set()
+        for n in lengths:
+            for i in range(len(w) - n + 1):
+                if tuple(w[i : i + n]) in windows:
+                    hit |= set(range(i, i + n))
+                    found |= {str(x) for x in windows[tuple(w[i : i + n])] if x is not None}
+        out.append((len(hit), sorted(found)))
+    return out
+
+
+@pytest.mark.parametrize("at_once", [decontaminate.HASHES_AT_ONCE, 5])
+def test_benchmark_passages(spark, docs, rows, monkeypatch, at_once):
+    monkeypatch.setattr(decontaminate, "HASHES_AT_ONCE", at_once)
     passage = words(70, 1)
     items = [(7, " ".join(passage[5:30]).upper()), (10, "Two, WORDS!"), (11, None), (12, "..."), (None, "one"), (7, "two words")]
-    found = by_id(decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")), "n_hit", "items", "contaminated")
-    texts = {d: t or "" for d, t, *_ in rows}
-    for doc, (n_hit, ids, bad) in found.items():
-        if texts[doc] in ("one", "two words"):
-            assert (n_hit, ids) == ((1, []) if texts[doc] == "one" else (2, ["10", "7"]))
-        elif " ".join(passage[:55]) in texts[doc]:
-            # É is not an ASCII letter, so upper-casing breaks the windows that hold one.
-            assert bad == any("é" not in "".join(passage[i : i + 10]) for i in range(5, 21))
-        else:
-            assert not bad
+    items += [(20, " ".join(passage[20:34])), (21, "-".join(passage[22:33]))]
+    # Copies of some texts without an id, and under one that others have.
+    again = [(i, t, None, None, None) for i in (None, 3) for _, t, *_ in rows[-4:]]
+    more = docs.unionByName(spark.createDataFrame(again, SCHEMA))
+    found = decontaminate.find_leaks(more, spark.createDataFrame(items, "item_id long, text string")).collect()
+    every = [*rows, *again]
+    expected = zip(every, leaks_by_hand([r[1] for r in every], items))
+    assert Counter((r.doc_id, r.n_words, r.n_hit, tuple(r["items"]), r.contaminated) for r in found) == Counter(
+        (r[0], len(plain_words(r[1])), n, tuple(ids), n > 0) for r, (n, ids) in expected
+    )
     none = decontaminate.find_leaks(docs, spark.createDataFrame([], "item_id long, text string"))
     assert none.where("contaminated").count() == 0 and none.count() == len(rows)
 
 
+def test_a_benchmark_of_many_windows(spark):
+    # Made-up items with more than 50,000 windows together.
+    items = [(k, " ".join(f"w{k}x{i}" for i in range(600))) for k in range(90)]
+    docs = [(k, f"some words before w{k}x3 " + " ".join(f"w{k}x{i}" for i in range(4, 4 + k % 20))) for k in range(90)]
+    found = decontaminate.find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found.collect()} == dict(enumerate(leaks_by_hand([t for _, t in docs], items)))
+
+
+@pytest.mark.parametrize("shared", [None, 5])
+def test_texts_under_one_id_are_told_apart(spark, shared):
+    passage, copy = " ".join(words(60, 1)), " ".join(words(80, 2))
+    texts = [(shared, f"a b {passage}"), (shared, f"{passage} c"), (shared, copy), (shared, copy), (1, "short")]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    cut = substrings.remove_repeats(table).collect()
+    # One of the two texts keeps the passage, and one of the copies stays whole.
+    assert Counter(r.n_removed for r in cut) == {0: 3, 60: 1, 80: 1}
+    assert Counter(r.doc_id for r in cut) == {shared: 4, 1: 1}
+    groups = neardup.near_duplicates(table).collect()
+    assert Counter((r.doc_id, r.component_id, r.kept) for r in groups) == {(shared, shared, True): 2, (shared, shared, False): 2, (1, 1, True): 1}
+
+
 def test_language_on_held_out_texts(spark):
     # Made-up languages with letters of their own frequency.
     draw = random.Random(4)
@@ -258,15 +318,38 @@ def test_language_on_held_out_texts(spark):
     table = spark.createDataFrame(texts, "doc_id long, text string, lang string")
     held = language.held_out(F.col("doc_id"))
     network = language.fit(table.where(~held))
-    odd = spark.createDataFrame([(900, None, None), (901, "12 !", None), (902, "", None)], table.schema)
+    odd = spark.createDataFrame([(900, None, None), (901, "12 !", None), (902, "", None), (903, "½ 10² Ⅷ", None)], table.schema)
     found = {r.doc_id: r for r in language.identify(table.where(held).union(odd), network).collect()}
-    assert all((found[i].lang_pred, found[i].score) == ("und", 0.0) for i in (900, 901, 902))
+    assert all((found[i].lang_pred, found[i].score) == ("und", 0.0) for i in (900, 901, 902, 903))
     right = [found[i].lang_pred == lang for i, _, lang in texts if i in found]
     assert len(right) > 20 and np.mean(right) > 0.95
     assert language.fit(table.limit(0)) is None
     assert {r.lang_pred for r in language.identify(odd, None).collect()} == {"und"}
 
 
+def test_fast_states_equal_the_traced_ones():
+    draw = np.random.default_rng(2)
+    way = language.Direction(draw.normal(size=(256, 24)).astype(np.float32), draw.normal(size=(8, 24)).astype(np.float32))
+    x = draw.integers(0, 256, (30, 7)).astype(np.uint8)
+    assert np.allclose(way.states(x), way.read(x), atol=1e-5)
+
+
+def test_gradient_follows_small_changes():
+    draw = np.random.default_rng(5)
+    way = language.Direction(draw.normal(size=(256, 12)).astype(np.float32), draw.normal(size=(4, 12)).astype(np.float32))
+    x, above = draw.integers(0, 5, (6, 3)).astype(np.uint8), draw.normal(size=(6, 3, 4)).astype(np.float32)
+    trace: list = []
+    way.read(x, trace)
+    for weights, slope in zip((way.table, way.state), way.gradient(x, trace, above)):
+        for at in [(0, 1), (1, 6), (2, 11), (3, 4)]:
+            kept, sums = weights[at], []
+            for step in (1e-2, -1e-2):
+                weights[at] = kept + step
+                sums.append(float((way.read(x).astype(np.float64) * above).sum()))
+            weights[at] = kept
+            assert slope[at] == pytest.approx((sums[0] - sums[1]) / 2e-2, abs=2e-2)
+
+
 def test_empty_tables(spark, docs, tmp_path):
     path, none = tokenizer_path("byte_bpe_50k.json"), docs.limit(0)
     tokenfile.write_tokens(none, str(tmp_path / "none"), path, 2)
