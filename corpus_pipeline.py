@@ -17,8 +17,6 @@ from airlake.llm.encoding import tokenizer_path
 from airlake.llm.queries import BYTE_LEVEL, END_ID, documents
 from airlake.llm.storage import numbered, saved
 
-# Mean probability below which no language is trusted; real text reaches more.
-LEAST_SCORE = 0.35
 # The column that tells rows apart within a stage.
 ROW = "_row"
 
@@ -29,16 +27,16 @@ def _by_row(rows: DataFrame) -> DataFrame:
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without letters or without a likely language; fill in missing languages.
+    """Drop documents that are no language, having no letter at all; fill in missing languages.
 
-    Languages are learned from the documents that name theirs. Where none does, only
-    documents without letters are dropped, and languages stay missing.
+    Languages are learned from the documents that name theirs. Where none does, missing
+    ones stay missing. A text in several languages is kept, however little it has of each.
     """
     network = language.fit(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, network)
-    kept = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    kept = found.where(F.col("lang_pred") != language.UNKNOWN)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
