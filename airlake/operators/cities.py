@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from airlake.session import stored
 EARTH_RADIUS_KM = 6371.0
 # Edges of the grid cells, as straight lines on a globe of radius 1: from about 50 km to the whole globe.
 CELL_EDGES = (2**-7, 2**-4, 2**-1, 4.0)
+AXES = ("x", "y", "z")
 
 
 def first_records(records: DataFrame) -> DataFrame:
@@ -34,6 +37,34 @@ def _distance_km() -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
 
 
+def _met(seekers: DataFrame, places: DataFrame, edge: float) -> DataFrame:
+    """Pairs of points on the globe at most ``edge`` apart in a straight line, found in a grid of cubes of that edge."""
+    cells = places.select(
+        F.col("location_id").alias("neighbour_id"),
+        F.col("latitude").alias("other_latitude"),
+        F.col("longitude").alias("other_longitude"),
+        *[F.col(a).alias(f"other_{a}") for a in AXES],
+        *[F.floor(F.col(a) / edge).alias(f"cell_{a}") for a in AXES],
+    )
+    for a in AXES:
+        here = F.floor(F.col(a) / edge)
+        seekers = seekers.withColumn(f"cell_{a}", F.explode(F.array(here - 1, here, here + 1)))
+    apart = F.sqrt(sum((F.pow(F.col(a) - F.col(f"other_{a}"), 2) for a in AXES), F.lit(0.0)))
+    return seekers.join(cells, [f"cell_{a}" for a in AXES]).where(apart <= edge)
+
+
+def stations_within(stations: DataFrame, radius_km: float) -> DataFrame:
+    """``location_id``, ``neighbour_id`` and ``distance_km`` of stations at most ``radius_km`` apart, each with itself too.
+
+    ``stations`` has one row per ``location_id``; those that miss a coordinate take no part.
+    """
+    points = stored(_on_globe(stations))
+    # The straight line under the arc, and a little more for rounding.
+    edge = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) * (1 + 1e-9) + 1e-9
+    pairs = _met(points, points, edge).withColumn("distance_km", _distance_km())
+    return pairs.where(F.col("distance_km") <= radius_km).select("location_id", "neighbour_id", "distance_km")
+
+
 def nearest_stations(seekers: DataFrame, places: DataFrame) -> DataFrame:
     """``location_id`` of each seeker, ``neighbour_id`` and ``distance_km`` of the nearest of ``places``.
 
@@ -44,27 +75,14 @@ def nearest_stations(seekers: DataFrame, places: DataFrame) -> DataFrame:
     it. A place outside these is more than an edge away, so one found within an edge is the nearest.
     The others seek again in larger cubes; the last ones span the globe.
     """
-    axes = ("x", "y", "z")
     seeking, found = _on_globe(seekers), None
-    fixed = _on_globe(places).select(
-        F.col("location_id").alias("neighbour_id"),
-        F.col("latitude").alias("other_latitude"),
-        F.col("longitude").alias("other_longitude"),
-        *[F.col(a).alias(f"other_{a}") for a in axes],
-    )
+    fixed = _on_globe(places)
     for edge in CELL_EDGES:
         seeking = stored(seeking)
         if found is not None and seeking.isEmpty():
             break
-        cells = fixed.withColumns({f"cell_{a}": F.floor(F.col(f"other_{a}") / edge) for a in axes})
-        around = seeking
-        for a in axes:
-            here = F.floor(F.col(a) / edge)
-            around = around.withColumn(f"cell_{a}", F.explode(F.array(here - 1, here, here + 1)))
-        apart = F.sqrt(sum((F.pow(F.col(a) - F.col(f"other_{a}"), 2) for a in axes), F.lit(0.0)))
-        met = around.join(cells, [f"cell_{a}" for a in axes]).where(apart <= edge)
         best = F.min(F.struct(_distance_km().alias("distance_km"), "neighbour_id")).alias("best")
-        near = met.groupBy("location_id").agg(best).select("location_id", "best.neighbour_id", "best.distance_km")
+        near = _met(seeking, fixed, edge).groupBy("location_id").agg(best).select("location_id", "best.neighbour_id", "best.distance_km")
         found = near if found is None else found.unionByName(near)
         seeking = seeking.join(near, "location_id", "left_anti")
     return found

@@ -15,7 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake import schemas
-from airlake.operators import cities, marts, merge, quality, reconcile, reports, staging
+from airlake.operators import (
+    cities,
+    forecast,
+    lineage,
+    marts,
+    merge,
+    peaks,
+    quality,
+    reconcile,
+    reports,
+    staging,
+    suspects,
+)
 from airlake.plans import batch, uploads
 from airlake.plans.warehouse import Warehouse
 from airlake.session import configure
@@ -30,6 +42,7 @@ BATCH_RUN_DATE = dt.date(2025, 11, 30)
 BACKFILL_RUNS = [dt.date(2025, 11, 1) + dt.timedelta(days=i) for i in range(30)]
 DELETE_START, DELETE_END = dt.date(2025, 11, 10), dt.date(2025, 11, 12)
 PERIOD_START, PERIOD_END = dt.date(2025, 11, 10), dt.date(2025, 11, 20)
+FORECAST_START, FORECAST_END = dt.date(2025, 11, 21), dt.date(2025, 12, 2)
 CONSUMED_AT = "2025-12-01 00:00:00"
 
 
@@ -157,6 +170,12 @@ def archive_file_status(spark: SparkSession, root: str) -> DataFrame:
     return archive.archive_file_status(manifest, land.archive_listing(), land.archive_rows())
 
 
+def trace_archive_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Where every archive line ended up, file by file, to find why a city's figures are thin."""
+    land = _landing(spark, root)
+    return lineage.trace_archive_lines(land.archive_rows(), _stations(land))
+
+
 def _loaded(spark: SparkSession, root: str) -> tuple[Landing, Warehouse, DataFrame]:
     land = _landing(spark, root)
     wh = Warehouse.create(spark)
@@ -443,6 +462,25 @@ def pollution_episodes(spark: SparkSession, root: str) -> DataFrame:
     return reports.pollution_episodes(_fact(_landing(spark, root)))
 
 
+def daily_peak_ozone(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's highest 8-hour mean of ozone per day, against the guideline."""
+    land = _landing(spark, root)
+    return peaks.daily_peak(_staging(land), _stations(land))
+
+
+def suspect_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Stations whose daily means keep disagreeing with those of the stations around them."""
+    land = _landing(spark, root)
+    return suspects.suspect_stations(_staging(land), _records(land))
+
+
+def forecast_city_pm25(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's PM2.5 one day ahead, for 2025-11-21 to 2025-12-02, to warn before the guideline is exceeded."""
+    fact = _fact(_landing(spark, root))
+    stored_fact = Warehouse.create(spark).overwrite(batch.FCT_CITY_DAILY_AQI, fact, schemas.FCT_CITY_DAILY_AQI)
+    return forecast.forecast_cities(stored_fact, FORECAST_START, FORECAST_END)
+
+
 def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """PM2.5 city-days per city and health category."""
     return reports.category_breakdown(_fact(_landing(spark, root)))
