@@ -209,6 +209,24 @@ def test_tokens_of_sections_add_up(docs, rows):
             assert found[doc] == len(encoder(path).tokenizer.encode((text or "") + "\n", add_special_tokens=False).ids)
 
 
+@pytest.mark.parametrize("rule", token_counts.RULES)
+def test_sections_equal_a_walk_over_the_tokens(docs, rows, rule):
+    path = tokenizer_path("byte_bpe_50k.json")
+    plain = encoder(path).tokenizer
+    expected: Counter = Counter()
+    for doc, text, *_ in rows:
+        raw, at = (text or "").encode(), 0
+        # Each letter of a byte-level token stands for one byte.
+        for token in plain.encode(text or "", add_special_tokens=False).tokens:
+            lines = [raw[:i].count(b"\n") for i in range(at, at + len(token))]
+            at += len(token)
+            expected[doc, lines[-1] if rule == "last" else lines[0] if rule == "first" else max(sorted(set(lines)), key=lines.count)] += 1
+        assert at == len(raw)
+    got = token_counts.count_tokens(docs, path, rule=rule).collect()
+    assert len(got) == sum((t or "").count("\n") + 1 for _, t, *_ in rows)
+    assert {(r.doc_id, r.section): r.n_tokens for r in got if r.n_tokens} == dict(expected)
+
+
 def test_crossing_token_goes_by_the_rule():
     lengths, borders = np.array([2, 5, 1]), np.array([0, 3, 8])
     assert [token_counts.attribute(lengths, borders, r).tolist() for r in token_counts.RULES] == [[2, 1], [1, 2], [1, 2]]
