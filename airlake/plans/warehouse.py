@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -110,6 +110,17 @@ class Warehouse:
             # A stream's batches come with a session of their own; this one still lists the old files.
             self.spark.catalog.refreshTable(self.name(table))
 
+    def append(self, table: str, df: DataFrame) -> int:
+        """Add the rows of ``df`` to an existing table, text turned into its column types; returns how many.
+
+        The rows are counted while they are written. Without any, the table stays as it is and 0 is returned.
+        """
+        if df.isEmpty():
+            return 0
+        written = Observation()
+        self.insert(table, df.observe(written, F.count(F.lit(1)).alias("rows")))
+        return int(written.get["rows"])
+
     def drop_partitions(self, table: str, column: str, values: Iterable[dt.date]) -> None:
         """Drop date partitions; Spark removes their data."""
         specs = [f"PARTITION (`{column}` = DATE'{v.isoformat()}')" for v in values]

@@ -8,6 +8,7 @@ import math
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airlake import schemas
 from airlake.operators import quality
@@ -113,3 +114,13 @@ def test_checks_fail_on_bad_input_and_raise_on_request(spark):
         pass
     else:
         raise AssertionError("expected a failure")
+
+
+def test_append_turns_text_into_times_and_counts_rows(spark):
+    wh = Warehouse.create(spark)
+    wh.create_table("polls", StructType.fromDDL("id long, day date, at timestamp"), ("day",))
+    rows = spark.createDataFrame([("2025-11-05T07:00:00-06:00", "2025-11-05", 1), (None, None, 2), (None, None, 2)], "at string, day string, id int")
+    assert wh.append("polls", rows) == 3 and wh.append("polls", rows.where("id = 1")) == 1
+    assert wh.append("polls", rows.where("id > 2")) == 0 and wh.append("polls", rows.limit(0)) == 0
+    held = wh.table("polls").selectExpr("id", "cast(day as string)", "unix_seconds(at)").collect()
+    assert sorted(map(tuple, held), key=str) == [(1, "2025-11-05", 1762347600)] * 2 + [(2, None, None)] * 2
