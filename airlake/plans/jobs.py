@@ -173,7 +173,9 @@ def archive_file_status(spark: SparkSession, root: str) -> DataFrame:
 def trace_archive_lines(spark: SparkSession, root: str) -> DataFrame:
     """Where every archive line ended up, file by file, to find why a city's figures are thin."""
     land = _landing(spark, root)
-    return lineage.trace_archive_lines(land.archive_rows(), _stations(land))
+    judged = lineage.judge_lines(land.archive_rows(), _stations(land))
+    judged = Warehouse.create(spark).overwrite("judged_archive_lines", judged, judged.schema)
+    return lineage.trace_lines(judged, _stations(land))
 
 
 def _loaded(spark: SparkSession, root: str) -> tuple[Landing, Warehouse, DataFrame]:

@@ -145,7 +145,8 @@ def test_every_line_has_one_outcome(spark):
     ]
     columns = ", ".join(f"{c} string" for c in archive.TEXT_COLUMNS)
     stations = spark.createDataFrame([(1, "A"), (1, None), (2, None), (None, "B")], STATION)
-    traced = lineage.trace_archive_lines(spark.createDataFrame(lines, columns), stations).collect()
+    judged = lineage.judge_lines(spark.createDataFrame(lines, columns), stations)
+    traced = lineage.trace_lines(judged, stations).collect()
     got = {(int(r.file_path[11:].split("/")[0]), int(r.file_path[-9:-7]), r.outcome): r.lines for r in traced}
     assert got == {
         (1, 1, "in_fact"): 1, (1, 1, "duplicate"): 1, (1, 2, "duplicate"): 1, (1, 3, "duplicate"): 1, (1, 4, "duplicate"): 1, (1, 3, "in_fact"): 1,
