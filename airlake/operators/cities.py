@@ -60,11 +60,35 @@ def stations_within(stations: DataFrame, radius_km: float) -> DataFrame:
     """
     points = stored(_on_globe(stations))
     # The straight line under the arc, and a little more for rounding.
-    edge = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) * (1 + 1e-9) + 1e-9
+    edge = straight_line(radius_km) * (1 + 1e-9) + 1e-9
     pairs = _met(points, points, edge).withColumn("distance_km", _distance_km())
     return pairs.where(F.col("distance_km") <= radius_km).select("location_id", "neighbour_id", "distance_km")
 
 
+def stations_by_area(stations: DataFrame, radius_km: float) -> DataFrame:
+    """Stations dealt to areas, so that a station's own area holds all others within ``radius_km`` of it.
+
+    Each station comes once per area around it that has stations of its own, as a point x, y, z on a globe of
+    radius 1; ``at_home`` marks the one it lies in. Stations that miss a coordinate take no part.
+    """
+    edge = straight_line(radius_km) * (1 + 1e-9) + 1e-9
+    points = stored(_on_globe(stations).select("location_id", *AXES))
+    home = {f"area_{a}": F.floor(F.col(a) / edge) for a in AXES}
+    areas = points.select(*[c.alias(name) for name, c in home.items()]).distinct()
+    around = points
+    for name, cell in home.items():
+        around = around.withColumn(name, F.explode(F.array(cell - 1, cell, cell + 1)))
+    at_home = F.lit(True)
+    for name, cell in home.items():
+        at_home = at_home & (F.col(name) == cell)
+    return around.join(areas, list(home), "left_semi").withColumn("at_home", at_home)
+
+
+def straight_line(distance_km: float) -> float:
+    """The straight line under an arc of ``distance_km``, on a globe of radius 1."""
+    return 2 * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)
+
+
 def nearest_stations(seekers: DataFrame, places: DataFrame) -> DataFrame:
     """``location_id`` of each seeker, ``neighbour_id`` and ``distance_km`` of the nearest of ``places``.
 

@@ -163,3 +163,16 @@ def test_traced_lines_add_up(spark, folder):
     assert sum(traced.values()) == land.archive_rows().count()
     assert traced["in_fact"] + traced["no_city"] == clean_readings(jobs._raw(land)).count()
     assert traced["rejected"] == archive.archive_row_rejects(jobs._known_lines(land)).count()
+
+
+def test_stations_of_a_dense_city_are_not_paired_up(spark):
+    draw = random.Random(3)
+    spots = [(i, draw.uniform(19.9, 20.1), draw.uniform(-100.1, -99.9)) for i in range(300)]
+    areas = cities.stations_by_area(spark.createDataFrame(spots, "location_id long, latitude double, longitude double"), 25.0).collect()
+    assert len(areas) <= 27 * len(spots) and sorted(r.location_id for r in areas if r.at_home) == list(range(300))
+    held = defaultdict(set)
+    for r in areas:
+        held[r.area_x, r.area_y, r.area_z].add(r.location_id)
+    for r in (r for r in areas if r.at_home):
+        near = {i for i, *spot in spots if distance(spots[r.location_id][1:], spot) <= 25}
+        assert near <= held[r.area_x, r.area_y, r.area_z]
