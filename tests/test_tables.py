@@ -124,3 +124,33 @@ def test_append_turns_text_into_times_and_counts_rows(spark):
     assert wh.append("polls", rows.where("id > 2")) == 0 and wh.append("polls", rows.limit(0)) == 0
     held = wh.table("polls").selectExpr("id", "cast(day as string)", "unix_seconds(at)").collect()
     assert sorted(map(tuple, held), key=str) == [(1, "2025-11-05", 1762347600)] * 2 + [(2, None, None)] * 2
+
+
+def test_backfill_writes_only_days_that_change(spark, monkeypatch):
+    def line(file_day: int, time: str, value: int):
+        path = f"locationid=1/year=2025/month=11/location-1-202511{file_day:02d}.csv.gz"
+        return path, "1", "7", "A", time, "1.5", "2.5", "pm25", "µg/m³", str(value)
+
+    # Made-up lines: a reading each day, one in the next day's file, one in a file that early runs don't reach.
+    rows = [line(d, f"2025-11-{d:02d}T10:00:00Z", d) for d in range(1, 9) if d != 4]
+    rows += [line(6, "2025-11-05T23:30:00Z", 50), line(8, "2025-11-05T12:00:00Z", 51), line(3, "2025-11-06T01:00:00Z", 52), line(3, "", 53)]
+    lines = spark.createDataFrame(rows, schemas.ARCHIVE_ROWS)
+    stations = spark.createDataFrame([(1,)], "location_id bigint")
+    runs = [dt.date(2025, 11, d) for d in range(4, 9)]
+
+    each = Warehouse.create(spark, prefix="test")
+    parsed = batch.known_parsed_lines(lines, stations).localCheckpoint()
+    expected = [batch.reload_archive_window(each, parsed, run, 3) for run in runs]
+
+    written, insert = [], Warehouse.insert
+
+    def counted(self, table, df, mode="append"):
+        if table == batch.RAW_MEASUREMENTS:
+            written.append(df.count())
+        insert(self, table, df, mode)
+
+    monkeypatch.setattr(Warehouse, "insert", counted)
+    wh = Warehouse.create(spark, prefix="test")
+    assert batch.backfill_daily_runs(wh, lines, stations, runs, 3) == expected
+    assert content(batch.raw_measurements(wh)) == content(batch.raw_measurements(each))
+    assert sum(written) < sum(r.rows_loaded for r in expected)
